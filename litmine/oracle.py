@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-# query name -> SQL file in litmine/plans (named for what it computes)
-SQL_FILES: dict[str, str] = {}
 
-
-def all_sql() -> dict[str, str]:
-    base = resources.files("litmine.plans")
-    return {q: (base / f).read_text(encoding="utf-8") for q, f in SQL_FILES.items()}
+def sql_text(filename: str) -> str:
+    """Text of one statement file of :mod:`litmine.plans`."""
+    return (resources.files("litmine.plans") / filename).read_text(encoding="utf-8")
