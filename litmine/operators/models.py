@@ -51,6 +51,7 @@ class Preset:
     svm_features: int = 200
     svm_gamma: float | None = None
     svm_reg: float = 0.01
+    platt_reg: float = 0.1
     adaboost_rounds: int = 100
     seed: int = 42
 
@@ -208,7 +209,8 @@ def fit_family(family: str, train: DataFrame, ds: Dataset, preset: Preset) -> Fi
         svm = LinearSVC(featuresCol="rff", regParam=preset.svm_reg, weightCol="w").fit(lifted)
         margin = svm.transform(lifted).withColumn(
             "margin", array_to_vector(F.array(vector_to_array("rawPrediction")[1])))
-        platt = LogisticRegression(featuresCol="margin", regParam=0.0).fit(margin)
+        platt = LogisticRegression(featuresCol="margin", regParam=preset.platt_reg).fit(
+            margin.drop("prediction", "rawPrediction"))
 
         def score(df):
             m = svm.transform(lift(df)).withColumn(
