@@ -16,6 +16,7 @@ from litmine.operators import design as D
 from litmine.operators import explore as E
 from litmine.operators import features as FE
 from litmine.operators import models as M
+from litmine.operators import neighbours as NB
 from litmine.operators.typed import missing_to_null, typed_records
 from litmine.session import materialize, scratch_path
 from litmine.sources import tables
@@ -177,6 +178,46 @@ def holdout_predictions(spark, folder, pattern: str | None = None):
                       .when(F.col("actual") == pred, "match").otherwise("miss").alias("verdict"))
 
 
+def neighbour_votes(spark, folder, pattern: str | None = None, k: int = 7) -> DataFrame:
+    """Each held-out record's outcomes by a vote of its k nearest training records.
+
+    Vectors are the category codes and the numeric features (NULL filled with the medians
+    of that target's training rows), unscaled; the search is exact (see
+    :mod:`litmine.operators.neighbours`).
+    """
+    raw = tables.study_records(spark, folder)
+    if pattern is None:
+        pattern = "^\\Q" + (E.hot_study_key(raw) or "") + "\\E"
+    split = E.split_holdout(raw, pattern)
+    typed = typed_records(raw).join(split, "ord")
+    vocab = FE.encode_categories(typed, tables.grid_factors(spark, folder))
+    coded = FE.apply_codes(typed.select("ord", "holdout", *S.CATEGORICAL_FEATURES,
+                                        *S.NUMERIC_FEATURES, *S.TARGETS), vocab)
+    codes = [c + "_code" for c in S.CATEGORICAL_FEATURES]
+    train = FE.labelled_long(coded.filter(~F.col("holdout")).drop("holdout"))
+    medians = train.groupBy("target").agg(
+        *[F.median(F.col(n).cast("double")).alias(f"_med_{n}") for n in S.NUMERIC_FEATURES])
+    held = coded.filter(F.col("holdout")).select(
+        F.explode(F.array(*[F.lit(t) for t in S.TARGETS])).alias("target"), "ord",
+        *codes, *S.NUMERIC_FEATURES)
+
+    def filled(df):
+        df = df.join(F.broadcast(medians), "target", "left")
+        return df.select(*[c for c in df.columns if c not in S.NUMERIC_FEATURES
+                           and not c.startswith("_med_")],
+                         *[F.coalesce(F.col(n).cast("double"), F.col(f"_med_{n}"))
+                           .alias(n) for n in S.NUMERIC_FEATURES])
+    feats = codes + list(S.NUMERIC_FEATURES)
+    train = filled(train).select("target", "ord", "label",
+                                 *[F.col(c).cast("double").alias(c) for c in feats])
+    queries = filled(held).select("target", "ord",
+                                  *[F.col(c).cast("double").alias(c) for c in feats])
+    # A feature with no known training value has no median; 0 stands in on both sides.
+    train = train.fillna(0.0, subset=feats)
+    queries = queries.fillna(0.0, subset=feats)
+    return NB.knn_votes(train, queries, feats, k=k)
+
+
 def _grid_features(grid: DataFrame) -> DataFrame:
     """Design rows in the record layout: text normalised like the typed view."""
     cols = []
