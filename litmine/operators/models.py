@@ -278,7 +278,7 @@ def _rows_for(ds: Dataset, medians: DataFrame, target: str, mfold: int, test: bo
 
 
 def cross_validate(ds: Dataset, families=DEFAULT_FAMILIES, preset: Preset | None = None,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int = 8) -> DataFrame:
     """Out-of-fold P(yes) of every labelled row for each target and family:
     (target, model, fold, ord, label, probability). A family that fails on a target is
     logged, recorded in ``ds.failures`` and skipped."""
