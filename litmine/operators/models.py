@@ -32,6 +32,8 @@ from litmine.session import materialize
 log = logging.getLogger(__name__)
 
 TREE_FAMILIES = ("random_forest", "gradient_boosting", "decision_tree", "adaboost")
+FIT_COST_ORDER = ("adaboost", "gradient_boosting", "svm", "random_forest", "logistic_regression",
+                  "decision_tree")
 DEFAULT_FAMILIES = ("random_forest", "gradient_boosting", "logistic_regression", "decision_tree")
 
 
@@ -278,7 +280,7 @@ def _rows_for(ds: Dataset, medians: DataFrame, target: str, mfold: int, test: bo
 
 
 def cross_validate(ds: Dataset, families=DEFAULT_FAMILIES, preset: Preset | None = None,
-                   parallelism: int = 8) -> DataFrame:
+                   parallelism: int | None = None) -> DataFrame:
     """Out-of-fold P(yes) of every labelled row for each target and family:
     (target, model, fold, ord, label, probability). A family that fails on a target is
     logged, recorded in ``ds.failures`` and skipped."""
@@ -286,6 +288,8 @@ def cross_validate(ds: Dataset, families=DEFAULT_FAMILIES, preset: Preset | None
     medians = materialize(fold_medians(ds.rows, ds.numeric, ds.k))
     targets = [r["target"] for r in ds.rows.select("target").distinct().orderBy("target").collect()]
     jobs = [(t, fam, f) for t in targets for fam in families for f in range(ds.k)]
+    # Longest fits first, so the pool does not end on a tail of slow ones.
+    jobs.sort(key=lambda j: FIT_COST_ORDER.index(j[1]) if j[1] in FIT_COST_ORDER else 99)
 
     def run(job):
         t, fam, f = job
@@ -301,7 +305,11 @@ def cross_validate(ds: Dataset, families=DEFAULT_FAMILIES, preset: Preset | None
             log.warning("model %s failed on %s fold %d: %s", fam, t, f, exc)
             ds.failures.append((t, fam, str(exc)[:200]))
             return None
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    # Fold fits of small tables are short jobs dominated by scheduling latency, so more of
+    # them are kept in flight than there are cores.
+    if parallelism is None:
+        parallelism = max(8, 2 * ds.rows.sparkSession.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
         results = list(pool.map(run, jobs))
     failed = {(t, fam) for t, fam, _ in ds.failures}
     parts = [r for job, r in zip(jobs, results) if r is not None and (job[0], job[1]) not in failed]

@@ -1,7 +1,8 @@
 """Jobs that prepare features, cross-validate outcome models and score design grids.
 
-Fitting is the costly part, so a session keeps the prepared rows and the leaderboard of
-each (folder, feature set) it has already computed and reuses them across jobs.
+Fitting is the costly part, so a session keeps the prepared rows, the out-of-fold
+predictions of each model family and the leaderboard of each (folder, feature set) it has
+already computed, and reuses them across jobs.
 """
 
 from __future__ import annotations
@@ -41,12 +42,32 @@ def dataset(spark, folder, categorical=tuple(S.CATEGORICAL_FEATURES), k: int = 5
     return _MEMO[key]
 
 
+def out_of_fold(spark, folder, categorical=tuple(S.CATEGORICAL_FEATURES),
+                families=M.DEFAULT_FAMILIES, preset: M.Preset | None = None) -> DataFrame:
+    """Out-of-fold predictions of the given families, each family cross-validated once per
+    (folder, feature set) and session; families not yet computed are fitted together so
+    their fold fits share one pool of concurrent Spark jobs."""
+    def key(fam):
+        return _key(spark, folder, "cv", tuple(categorical), fam, preset)
+    todo = [f for f in families if key(f) not in _MEMO]
+    if todo:
+        ds = dataset(spark, folder, categorical)
+        pred = materialize(M.cross_validate(ds, tuple(todo), preset))
+        for fam in todo:
+            _MEMO[key(fam)] = pred.filter(F.col("model") == fam)
+    out = None
+    for fam in families:
+        part = _MEMO[key(fam)]
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def board(spark, folder, categorical=tuple(S.CATEGORICAL_FEATURES),
           families=M.DEFAULT_FAMILIES) -> DataFrame:
     key = _key(spark, folder, "board", tuple(categorical), tuple(families))
     if key not in _MEMO:
         ds = dataset(spark, folder, categorical)
-        pred = M.cross_validate(ds, families)
+        pred = out_of_fold(spark, folder, categorical, families)
         _MEMO[key] = materialize(M.leaderboard(ds, pred))
     return _MEMO[key]
 
@@ -99,13 +120,9 @@ def selected_models(spark, folder):
 
 
 def _family_quality(spark, folder, family: str, preset: M.Preset | None = None):
-    key = _key(spark, folder, "family", family)
-    if key not in _MEMO:
-        ds = dataset(spark, folder)
-        pred = M.cross_validate(ds, (family,), preset)
-        _MEMO[key] = materialize(M.binary_metrics(pred).filter(F.col("fold").isNull()).select(
-            "target", "accuracy", "auc", "f1"))
-    return _MEMO[key]
+    pred = out_of_fold(spark, folder, families=(family,), preset=preset)
+    return M.binary_metrics(pred).filter(F.col("fold").isNull()).select(
+        "target", "accuracy", "auc", "f1")
 
 
 def forest_quality(spark, folder):
