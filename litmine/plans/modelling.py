@@ -150,9 +150,19 @@ def adaboost_quality(spark, folder):
 
 
 def _fitted(spark, folder, categorical=tuple(S.CATEGORICAL_FEATURES), rows=None):
+    """The selected family of each target refitted on all labelled rows (or ``rows``).
+
+    Refits on all labelled rows are kept per (folder, feature set, choice) for the session,
+    so the grid predictions and both optimisers score with the same fitted models instead
+    of fitting them again."""
     ds = dataset(spark, folder, categorical)
     choice = M.choices(board(spark, folder, categorical))
-    return ds, choice, M.fit_selected(ds, choice, rows=rows)
+    if rows is not None:
+        return ds, choice, M.fit_selected(ds, choice, rows=rows)
+    key = _key(spark, folder, "refit", tuple(categorical), tuple(sorted(choice.items())))
+    if key not in _MEMO:
+        _MEMO[key] = M.fit_selected(ds, choice)
+    return ds, choice, _MEMO[key]
 
 
 def top_feature_importance(spark, folder, top: int = 10):
