@@ -190,7 +190,10 @@ def allocate_ids(new_rows: DataFrame, used_ids: DataFrame, base_col: str = "stud
     new = sequence_within(new_rows.withColumnRenamed(base_col, "base"), ["base"],
                           [F.col(order_col).asc()], out="_k")
     bases = new.select("base").distinct()
-    used = used_slots(used_ids.select(F.col(used_ids.columns[0]).alias("id")).distinct(), bases)
+    # The slot decoding is a large expression and the numbering reads its input twice,
+    # so the used slots of the wanted bases are written once.
+    used = materialize(used_slots(
+        used_ids.select(F.col(used_ids.columns[0]).alias("id")).distinct(), bases))
     used = sequence_within(used, ["base"], [F.col("slot").asc()], out="_i")
     events = (
         used.select("base", (F.col("slot") - (F.col("_i") - 1)).alias("_key"),
@@ -293,7 +296,8 @@ def clean_merge_records(papers: DataFrame, records: DataFrame) -> DataFrame:
     """Drop incidental mentions, refine unspecified materials, allocate free study ids
     from each base and append the rest to the table."""
     cand = new_paper_candidates(papers, records)
-    rows = refine_materials(X.extract_records(cand), cand)
+    # Extracted once and written: id allocation and the append both read these rows.
+    rows = materialize(refine_materials(X.extract_records(cand), cand))
     ids = allocate_ids(rows.select("pos", "study_id"), used_study_ids(records))
     rows = rows.drop("study_id").join(ids.select("pos", "study_id"), "pos")
     return append_records(records, _with_trimmed_pmid(rows))
@@ -307,7 +311,8 @@ def append_paper_batch(papers: DataFrame, records: DataFrame,
     first = dedupe_added_batch(dp, batch).select("pos")
     df = dp.join(first, "pos", "left_semi").join(
         exclude_known(dp, records).select("pos"), "pos", "left_semi")
-    rows = X.extract_records_brief(df)
+    # Extracted once and written: id allocation and the append both read these rows.
+    rows = materialize(X.extract_records_brief(df))
     ids = allocate_ids(rows.select("pos", "study_id"), used_study_ids(records))
     rows = rows.drop("study_id").join(ids.select("pos", "study_id"), "pos")
     return append_records(records, _with_trimmed_pmid(rows))
