@@ -285,7 +285,8 @@ def harvest_new_records(papers: DataFrame, records: DataFrame) -> DataFrame:
     df = dp.join(kept, "pos", "left_semi").join(
         exclude_known(dp, records).select("pos"), "pos", "left_semi")
     df = X.with_paper_text(df).filter(relevant(F.col("text"))).drop("text", "text_cased")
-    rows = X.extract_records(df)
+    # Extracted once and written: the range sampling of the numbering reads its input too.
+    rows = materialize(X.extract_records(df))
     years = load_papers(df).select("pos", F.col("year").alias("_year"))
     rows = rows.join(years, "pos")
     rows = suffix_ids(rows, "study_id", [F.col("_year").desc_nulls_last(), F.col("pos").asc()])
