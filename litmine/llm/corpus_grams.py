@@ -58,11 +58,10 @@ def numbered_chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tu
             number += 1
 
 
-def _ask_order(grams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ascending n-grams by bucket: their order, and where each bucket begins."""
-    bucket = (grams % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+def _bucket_bounds(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket begins among ascending n-grams; buckets are ranges of equal width."""
+    bucket = (grams >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(32)
+    return np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
 
 
 def bucket_count(docs: DataFrame, text: str) -> int:
@@ -83,8 +82,7 @@ def corpus_totals(docs: DataFrame, text: str, buckets: int,
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows, texts in numbered_chunks(batches, text):
             found, counts = grams(rows, texts)
-            order, first = _ask_order(found, buckets)
-            found, counts = found[order], counts[order]
+            first = _bucket_bounds(found, buckets)
             asked = np.flatnonzero(np.diff(first))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(asked), number)), pa.array(asked, pa.int32()),
@@ -112,12 +110,12 @@ def corpus_totals(docs: DataFrame, text: str, buckets: int,
 
 def totals_of(grams: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
     """The corpus totals of a chunk's distinct ascending n-grams."""
-    order, first = _ask_order(grams, buckets)
+    first = _bucket_bounds(grams, buckets)
     by_bucket = dict(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist()))
     totals = np.zeros(len(grams), np.int64)
     for b in np.flatnonzero(np.diff(first)):
         answer = unpack_counts(by_bucket.get(int(b), b""))
         if len(answer) != first[b + 1] - first[b]:
             raise RuntimeError("the documents changed between two readings; write them to a table first")
-        totals[order[first[b]:first[b + 1]]] = answer
+        totals[first[b]:first[b + 1]] = answer
     return totals

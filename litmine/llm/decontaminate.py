@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litmine.llm.slot_filter import may_contain, slot_filter
 from litmine.llm.words import PUNCTUATION, WHITE_SPACE, Texts, Words, text_chunks, words_of
 from litmine.session import materialize
 
 SEED_WORDS, SEED_SPACING, SEGMENT_WORDS, STRIDE = 3, 6, 64, 32
-FILTER_SLOTS = 1 << 22
+FILTER_BITS = (0, 22)
 MISMATCH, GAP = -0.5, -0.5
 _MIX = np.uint64(0xE7037ED1A0B428DB)
 
@@ -37,19 +38,6 @@ def _seeds(hashes: np.ndarray) -> np.ndarray:
     return ((total * _MIX + hashes[2:]) >> np.uint64(1)).astype(np.int64)
 
 
-def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return grams & (FILTER_SLOTS - 1), (grams >> 22) & (FILTER_SLOTS - 1)
-
-
-def _filter(grams: DataFrame) -> np.ndarray:
-    """A table of at most :data:`FILTER_SLOTS` set slots; grams outside it are certainly absent."""
-    slots = grams.select(F.explode(F.array(*(
-        F.shiftright("gram", bits).bitwiseAND(FILTER_SLOTS - 1) for bits in (0, 22)))).alias("slot"))
-    table = np.zeros(FILTER_SLOTS, bool)
-    table[slots.distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    return table
-
-
 def item_segments(items: DataFrame, key: str = "item_id", text: str = "text") -> DataFrame:
     """Segments (item, segment, words, grams) of all items with at least three words.
 
@@ -100,8 +88,7 @@ def _hits(texts: Texts, wanted: np.ndarray, words: Words | None = None) -> tuple
     inside = np.ones(len(grams) + 3, bool)
     for k in (1, 2):  # runs that would reach into the next row
         inside[np.maximum(words.first[1:-1] - k, 0)] = False
-    low, high = _slots(grams)
-    place = np.flatnonzero(inside[:len(grams)] & wanted[low] & wanted[high])
+    place = np.flatnonzero(inside[:len(grams)] & may_contain(wanted, grams, FILTER_BITS))
     return grams[place], place
 
 
@@ -117,13 +104,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     """
     segments = materialize(item_segments(items, item_key, item_text))
     grams = segments.select("item", "segment", F.posexplode("grams").alias("at", "gram"))
-    counts = _corpus_counts(docs, text, _filter(grams))
+    counts = _corpus_counts(docs, text, slot_filter(grams.select("gram"), FILTER_BITS))
     seeds = (grams.join(counts, "gram", "left")
              .groupBy("item", "segment", F.floor(F.col("at") / SEED_SPACING).alias("block"))
              .agg(F.min_by("gram", F.struct(F.coalesce("times", F.lit(0)), "gram")).alias("gram"))
              .select("gram", "item", "segment"))
     seeds = materialize(seeds)
-    wanted = _filter(seeds)
+    wanted = slot_filter(seeds.select("gram"), FILTER_BITS)
     kind, item_kind = dict(docs.dtypes)[key], dict(items.dtypes)[item_key]
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litmine.llm.slot_filter import may_contain, slot_filter
 from litmine.llm.words import PUNCTUATION, WHITE_SPACE, text_chunks, words_of
 from litmine.session import materialize
 
@@ -40,7 +41,6 @@ PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[P
 AROUND = 60
 LEAST_ENTROPY = float(np.log2(3))
 MOST_MISSING_BITS, REMOVED_BELOW_BITS = 1.0, 0.5
-FILTER_SLOTS = 1 << 22
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _forms = {kind: re.compile(form) for kind, form in FORMS.items()}
@@ -112,13 +112,13 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
                                                F.sum(F.col("times") * F.log2("times")).alias("weighted")))
     entropy = F.log2("together") - F.col("weighted") / F.col("together")
     likely = materialize(together.where(entropy >= LEAST_ENTROPY - 1e-9))
-    wanted = _filter(likely)
+    wanted = slot_filter(likely.select("term"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(text)):
                 terms = words_of(chunk, separators=WHITE_SPACE + PUNCTUATION).hashes.view(np.int64)
-                terms, times = np.unique(terms[wanted[terms & (FILTER_SLOTS - 1)]], return_counts=True)
+                terms, times = np.unique(terms[may_contain(wanted, terms)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(times)], names=["term", "times"])
 
     everywhere = (docs.select(text).mapInArrow(count, "term long, times long")
@@ -128,14 +128,6 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
             .where(F.col("missing_bits") <= MOST_MISSING_BITS))
 
 
-def _filter(terms: DataFrame) -> np.ndarray:
-    """A table of fixed size; a term whose slot is not set is certainly not among ``terms``."""
-    table = np.zeros(FILTER_SLOTS, bool)
-    slots = terms.select(F.col("term").bitwiseAND(FILTER_SLOTS - 1).alias("slot")).distinct()
-    table[slots.toPandas()["slot"].to_numpy(np.int64)] = True
-    return table
-
-
 def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (key, ``text_hash``, ``spans``) for each row of ``docs``.
 
@@ -144,7 +136,7 @@ def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     Null and empty texts have no spans. ``text_hash`` tells rows of equal key apart.
     """
     terms = materialize(revealing_terms(docs, text))
-    wanted = _filter(terms)
+    wanted = slot_filter(terms.select("term"))
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +145,7 @@ def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             possible = [[] for _ in spans]
             for chunk in text_chunks(batch.column("text")):
                 words = words_of(chunk, separators=WHITE_SPACE + PUNCTUATION)
-                hits = np.flatnonzero(wanted[words.hashes.view(np.int64) & (FILTER_SLOTS - 1)])
+                hits = np.flatnonzero(may_contain(wanted, words.hashes.view(np.int64)))
                 characters = np.concatenate(([0], np.cumsum((chunk.data & 0xC0) != 0x80)))
                 row = np.searchsorted(words.first, hits, "right") - 1
                 offset = characters[chunk.bounds[row]]
