@@ -16,7 +16,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Leaves out documents that the quality rules reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     counts = materialize(quality_rules.measure_texts(docs.select("doc_id", "lang", "text")).drop("text"))
-    cutoffs = materialize(quality_rules.learn_cutoffs(counts.join(labels, "doc_id")))
+    cutoffs = quality_rules.learn_cutoffs(counts.join(labels, "doc_id"))
     judged = quality_rules.judge(quality_rules.measure_texts(docs), cutoffs)
     return judged.where("kept").select(*docs.columns)
 

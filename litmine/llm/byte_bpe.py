@@ -25,7 +25,7 @@ from litmine.llm.recent import Recent, spaced_words
 
 # Pieces that are encoded separately: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 LONG_PIECE = 200
 
 

@@ -24,12 +24,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litmine.llm.frames import schema_with
 from litmine.llm.words import (WHITE_SPACE, Texts, byte_class, ngrams_of, per_row,
                                text_chunks, words_of)
+from litmine.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 SIGNALS = ("symbol_share", "repeat_share", "duplicate_line_share", "shouting_share")
@@ -37,6 +38,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
             "n_shouted")
 STEPS = 100
 REPEAT_WINDOW = 5
+MOST_BROADCAST_STRATA = 10_000  # about a megabyte; more strata are joined by a shuffle
 
 
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -207,6 +209,9 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     limits = (cutoffs.groupBy("stratum")
               .agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("limits_"))
               .withColumnRenamed("stratum", "stratum_"))
+    limits = materialize(limits)
+    if limits.count() <= MOST_BROADCAST_STRATA:
+        limits = F.broadcast(limits)
     rejected = F.lit(False)
     for name, value in signals().items():
         rejected = rejected | F.coalesce(value > F.col("limits_")[name], F.lit(False))
