@@ -1,11 +1,31 @@
 """Rule vocabularies for studies of nanoparticles and the placenta.
 
-Each list is data: labels in rule order (priority for *first* rules, output order for
-*all* rules) with the cue patterns that must match lower-cased title + abstract text.
-Short cues carry word boundaries so that, for example, "concentration" is not read as
-a rat study, "start" is not a star shape and "iRGD" does not also count as "RGD".
+Vocabularies are lists of the terms that papers use, in plain words. :func:`named` turns them
+into patterns: a term stands as whole words, a space in it also matches a hyphen or nothing
+between its words, and a final ``*`` allows any ending. Rules stand in the order of their
+priority (*first* rules) or of their output (*all* rules). The cues of topic, charge, stage,
+duration, transfer and accumulation are patterns, since their exact reach is part of their
+definition.
 """
 
+from __future__ import annotations
+
+import re
+
+
+def named(*terms: str) -> str:
+    """A pattern that matches any of the terms in lower-cased text."""
+    def one(term: str) -> str:
+        words = r"[\s-]?".join(map(re.escape, term.removesuffix("*").split(" ")))
+        return words + ("" if term.endswith("*") else r"(?![\p{L}\p{N}])")
+    return r"(?<![\p{L}\p{N}])(?:" + "|".join(map(one, terms)) + ")"
+
+
+def only(rules: list[tuple], *labels: str) -> list[tuple]:
+    """The rules of some labels, in the order of the labels."""
+    return [rule for label in labels for rule in rules if rule[0] == label]
+
+
 # --- Topic screen -----------------------------------------------------------------
 # Pregnancy topic cues (case ignored; two-word cues allow one space or a hyphen).
 PREGNANCY_TOPIC = (
@@ -29,132 +49,133 @@ VESICLE_TITLE = r"exosom|extracellular vesicle"
 
 # --- Core material: (label, material class, cue), first match wins ---------------
 MATERIAL_RULES = [
-    ("Au", "inorganic_metal", r"\bgold\b|aunp|au np|au-np|\bgnps?\b|\bau\b.{0,10}nano"),
-    ("Ag", "inorganic_metal", r"\bsilver\b|agnp|ag np|ag-np"),
-    ("liposome", "lipid_based", r"liposom"),
-    ("LNP", "lipid_based", r"lipid nanoparticle|lipid-nanoparticle|\blnps?\b"),
-    ("PLGA", "polymer", r"\bplga\b|poly.lactic.co.glycol"),
-    ("polystyrene", "polymer", r"polystyrene|\bps\b.{0,5}nano|\bps-np\b"),
-    ("TiO2", "inorganic_metal_oxide", r"tio2|titanium.dioxide|titanium.nano"),
-    ("SiO2", "inorganic_metal_oxide", r"sio2|silica.nano|mesoporous.silica"),
-    ("ZnO", "inorganic_metal_oxide", r"\bzno|zinc.oxide.nano"),
+    ("Au", "inorganic_metal", named("gold", "aunp*", "aunr*", "gnp", "gnps", "au nano*", "auric")),
+    ("Ag", "inorganic_metal", named("silver", "agnp*", "ag nano*")),
+    ("liposome", "lipid_based", named("liposom*", "proliposom*", "immunoliposom*")),
+    ("LNP", "lipid_based", named("lipid nanoparticle*", "lnp", "lnps", "ionizable lipid*", "ionisable lipid*")),
+    ("PLGA", "polymer", named("plga*", "poly lactic co glycolic*", "polylactide co glycolide*")),
+    ("polystyrene", "polymer", named("polystyrene*", "nanoplastic*", "latex bead*")),
+    ("TiO2", "inorganic_metal_oxide", named("tio2*", "titania", "titanium dioxide*", "anatase", "rutile")),
+    ("SiO2", "inorganic_metal_oxide", named("sio2*", "silica*", "silicon dioxide*", "mesoporous silica*")),
+    ("ZnO", "inorganic_metal_oxide", named("zno*", "zinc oxide*")),
     ("iron_oxide", "inorganic_metal_oxide",
-     r"iron.oxide|spion|ionp|fe3o4|fe2o3|magnetite|superparamagnetic"),
-    ("CeO2", "inorganic_metal_oxide", r"ceo2|cerium|nanoceria"),
-    ("carbon", "carbon_based", r"carbon.nano|swcnt|mwcnt|nanotube|fullerene|\bc60\b|graphene"),
-    ("quantum_dot", "inorganic_semiconductor", r"quantum.dot|\bqds?\b|qdot|cdse|cdte"),
-    ("dendrimer", "polymer", r"dendrim|pamam"),
-    ("chitosan", "polymer", r"chitosan"),
-    ("exosome", "biological", r"exosom|extracellular.vesicle"),
-    ("polymer_NP", "polymer", r"polymer.{0,5}nano|polymeric.nano"),
-    ("lipid_NP", "lipid_based", r"lipid|lipoplex|solid.lipid"),
-    ("albumin", "protein_based", r"albumin.nano|\bnab-|abraxane"),
-    ("NP_unspecified", "unspecified", r"nanoparticle|nano.particle"),
+     named("iron oxide*", "magnetite", "maghemite", "fe3o4*", "fe2o3*", "spio", "spion*", "magnetic nano*")),
+    ("CeO2", "inorganic_metal_oxide", named("ceo2*", "ceria", "nanoceria", "cerium*")),
+    ("carbon", "carbon_based",
+     named("carbon nano*", "carbon black", "carbon dot*", "graphene*", "fulleren*", "fullerol*", "c60", "nanodiamond*",
+           "swcnt*", "mwcnt*", "cnt", "cnts")),
+    ("quantum_dot", "inorganic_semiconductor", named("quantum dot*", "qd", "qds", "cdse*", "cdte*", "cds")),
+    ("dendrimer", "polymer", named("dendrimer*", "pamam", "polyamidoamine")),
+    ("chitosan", "polymer", named("chitosan*", "chitin nano*")),
+    ("exosome", "biological", named("exosom*", "extracellular vesicle*", "evs")),
+    ("polymer_NP", "polymer", named("polymeric nano*", "polymer nano*", "polymer based nano*", "pla nano*", "pcl nano*")),
+    ("lipid_NP", "lipid_based", named("lipid*", "phospholipid*", "lipoplex*", "nanostructured lipid*")),
+    ("albumin", "protein_based", named("albumin nano*", "nab paclitaxel", "abraxane")),
+    ("NP_unspecified", "unspecified", named("nanoparticle*", "nanoparticulate*", "nanomaterial*", "nps")),
 ]
 
 # Further material rules for records left unspecified or missing, first match wins.
 REFINED_MATERIAL_RULES = [
-    ("zein", "protein_based", r"zein"),
-    ("albumin_NP", "protein_based", r"albumin.{0,10}nano|nab.{0,3}paclitaxel"),
-    ("silk", "protein_based", r"silk.{0,10}nano|silk fibroin"),
-    ("dendrimer", "polymer", r"pamam|dendrimer"),
-    ("nanoemulsion", "lipid_based", r"nanoemulsion|nano.emulsion"),
-    ("nanocomplex", "polymer", r"nanocomplex|nano.complex"),
-    ("siRNA_NP", "lipid_based", r"sirna.{0,20}nano|nano.{0,20}sirna|lipid.{0,10}sirna"),
-    ("micelle", "polymer", r"micelle"),
-    ("hydroxyapatite", "inorganic_ceramic", r"hydroxyapatit|nano.apatit"),
-    ("Se", "inorganic_metal", r"selenium.{0,10}nano|\bse\b.{0,5}nano|nano.{0,10}selenium"),
-    ("Cu", "inorganic_metal", r"copper.{0,10}nano|\bcu\b.{0,5}nano|\bcuo\b"),
-    ("CaP", "inorganic_ceramic", r"calcium phosphat|\bcap\b.{0,5}nano"),
+    ("zein", "protein_based", named("zein*")),
+    ("albumin_NP", "protein_based", named("albumin*", "hsa nano*", "nab paclitaxel")),
+    ("silk", "protein_based", named("silk*", "fibroin*", "sericin*")),
+    ("dendrimer", "polymer", named("dendrimer*", "dendron*", "pamam")),
+    ("nanoemulsion", "lipid_based", named("nanoemulsion*", "nano emulsion*", "self emulsifying*")),
+    ("nanocomplex", "polymer", named("nanocomplex*", "polyplex*", "polyelectrolyte complex*")),
+    ("siRNA_NP", "lipid_based", named("sirna nano*", "sirna loaded*", "small interfering rna nano*")),
+    ("micelle", "polymer", named("micelle*", "micellar")),
+    ("hydroxyapatite", "inorganic_ceramic", named("hydroxyapatite*", "nanoapatite*", "hap nano*")),
+    ("Se", "inorganic_metal", named("selenium nano*", "nano selenium", "senp*", "se nano*")),
+    ("Cu", "inorganic_metal", named("copper nano*", "nano copper", "copper oxide*", "cuo*", "cu nano*")),
+    ("CaP", "inorganic_ceramic", named("calcium phosphate*", "cap nano*")),
 ]
 # Materials that the refinement may replace.
 REFINABLE_MATERIALS = ("NP_unspecified", "not_mentioned")
 
-# --- Size in nm: specific phrasings first, any "N nm" last; valid 0.5 .. 10,000 ----
-_NUM = r"(\d+(?:\.\d+)?)"
-_ERR = r"(?:\s*±\s*\d+(?:\.\d+)?)?"
+# --- Size in nm: a stated size first, then a particle's, then any; valid 0.5 .. 10,000 ---
+_NUM = r"(?<![\d.,])(\d+(?:\.\d+)?)"
+_ERR = r"(?:\s*(?:±|\+/-)\s*\d+(?:\.\d+)?)?"
+_NANOMETRES = _NUM + _ERR + r"[\s-]*nm(?![\p{L}\p{N}])"
 SIZE_PATTERNS = [
-    r"(?:diameter|size|hydrodynamic diameter|mean diameter|average diameter|dls|dh)\s*"
-    r"(?:of|=|:|\s)\s*(?:approximately\s*|~\s*|about\s*)?" + _NUM + _ERR + r"\s*nm\b",
-    r"(?<![\d.])" + _NUM + _ERR + r"\s*nm\s*(?:in diameter|in size|diameter|size|particles|nanoparticle)",
-    r"(?<![\d.])" + _NUM + r"\s*nm\s*(?:au|gold|silver|ag|liposom|lnp|plga|nanoparticle|np)",
-    r"(?:\bau|gold|silver|liposom|lnp|plga|\bnp)\s*(?:of|with)?\s*" + _NUM + r"\s*nm\b",
-    r"(?<![\d.])(\d{1,4}(?:\.\d+)?)" + _ERR + r"\s*nm\b",
+    named("size*", "diameter*", "hydrodynamic*", "z average") + r"[^.;\d]{0,40}" + _NANOMETRES,
+    _NANOMETRES + r"(?=[^.;,\d]{0,25}(?:particle|sphere|rod|vesicle|liposome|size|diameter))",
+    _NANOMETRES,
 ]
 SIZE_RANGE = (0.5, 10000.0)
 
 SIZE_METHOD_RULES = [
-    ("DLS", r"\bdls\b|dynamic light scattering"),
-    ("TEM", r"\btem\b|transmission electron microscop"),
-    ("NTA", r"\bnta\b|nanoparticle tracking"),
-    ("SEM", r"\bsem\b|scanning electron microscop"),
-    ("AFM", r"\bafm\b|atomic force microscop"),
+    ("DLS", named("dls", "dynamic light scattering", "photon correlation spectroscopy", "zetasizer")),
+    ("TEM", named("tem", "transmission electron micro*", "cryo tem")),
+    ("NTA", named("nta", "nanoparticle tracking*", "nanosight")),
+    ("SEM", named("sem", "scanning electron micro*", "fesem")),
+    ("AFM", named("afm", "atomic force micro*")),
 ]
 
 SHAPE_RULES = [
-    ("spherical", r"spheric|sphere"),
-    ("rod", r"\brods?\b|nanorod|rod-shaped"),
-    ("cubic", r"\bcub(?:e|es|ic)\b|nanocube"),
-    ("star", r"\bstars?\b|star-shaped|nanostar"),
-    ("wire", r"\bwires?\b|nanowire"),
-    ("plate", r"\bplates?\b|nanoplate|\bdis[ck]s?\b|nanodis[ck]"),
-    ("triangular", r"triangle|triangular|nanoprism"),
+    ("spherical", named("spherical*", "sphere*", "nanosphere*", "quasi spherical", "round particle*")),
+    ("rod", named("rod", "rods", "nanorod*", "rod like", "rodlike")),
+    ("cubic", named("cube", "cubes", "cubic", "nanocube*", "cuboid*")),
+    ("star", named("star shaped", "nanostar*", "branched particle*")),
+    ("wire", named("wire", "wires", "nanowire*", "fibre shaped", "nanofiber*")),
+    ("plate", named("plate like", "nanoplate*", "platelet shaped", "disc", "discs", "nanodisc*", "nanodisk*", "nanosheet*")),
+    ("triangular", named("triangular", "triangles", "nanoprism*", "nanotriangle*")),
 ]
 
 COATING_RULES = [
-    ("PEG", r"\bpeg\b|polyethylene glycol|pegylat|mpeg"),
-    ("COOH", r"\bcooh\b|carboxyl"),
-    ("NH2", r"\bnh2\b|amine|amino"),
-    ("citrate", r"citrate"),
-    ("chitosan", r"chitosan"),
-    ("PVP", r"\bpvp\b|polyvinylpyrrolidone"),
-    ("PVA", r"\bpva\b|polyvinyl alcohol"),
-    ("BSA", r"\bbsa\b|bovine serum albumin"),
-    ("transferrin", r"transferrin"),
-    ("folate", r"folate|folic acid"),
-    ("antibody", r"antibod|immunoglobulin|\bigg\b"),
-    ("dextran", r"dextran"),
-    ("starch", r"starch"),
-    ("silica", r"silica|sio2 coat"),
-    ("lipid", r"lipid coat|lipid shell|phospholipid coat"),
+    ("PEG", named("peg", "mpeg", "pegylat*", "polyethylene glycol*", "peg2000", "peg5000")),
+    ("COOH", named("cooh", "carboxyl*", "carboxylat*")),
+    ("NH2", named("nh2", "amine", "amines", "aminated", "amino functional*", "amine functional*")),
+    ("citrate", named("citrate*")),
+    ("chitosan", named("chitosan*")),
+    ("PVP", named("pvp", "polyvinylpyrrolidone", "povidone")),
+    ("PVA", named("pva", "polyvinyl alcohol")),
+    ("BSA", named("bsa", "bovine serum albumin")),
+    ("transferrin", named("transferrin*")),
+    ("folate", named("folate*", "folic acid")),
+    ("antibody", named("antibody*", "antibodies", "igg")),
+    ("dextran", named("dextran*", "carboxydextran")),
+    ("starch", named("starch*")),
+    ("silica", named("silica coat*", "silica shell*", "silica*")),
+    ("lipid", named("lipid coat*", "lipid shell*", "lipid bilayer*", "lipid layer*")),
 ]
 
 # (label, cue, required context anywhere in the text)
+_TARGETING = named("target*", "conjugat*", "functionali*", "decorated", "grafted", "ligand*")
 LIGAND_RULES = [
-    ("CGKRK", r"cgkrk"),
-    ("iRGD", r"irgd"),
-    ("RGD", r"\brgd\b"),
-    ("folate", r"folate|folic acid"),
-    ("transferrin", r"transferrin"),
-    ("insulin", r"insulin\b"),
-    ("glucose", r"glucose", r"target|ligand|conjugat|decorat"),
-    ("aptamer", r"aptamer"),
-    ("antibody", r"antibod|scfv|\bfab\b|nanobod", r"target|conjugat|decorat"),
-    ("peptide", r"peptide.{0,15}target|target.{0,15}peptide|homing peptide"),
-    ("hyaluronic_acid", r"hyaluronic acid|\bha-", r"target"),
+    ("CGKRK", named("cgkrk*")),
+    ("iRGD", named("irgd*")),
+    ("RGD", named("rgd", "rgds", "crgd*", "cyclic rgd")),
+    ("folate", named("folate*", "folic acid")),
+    ("transferrin", named("transferrin*")),
+    ("insulin", named("insulin"), _TARGETING),
+    ("glucose", named("glucose*"), _TARGETING),
+    ("aptamer", named("aptamer*")),
+    ("antibody", named("antibody*", "antibodies", "nanobod*", "scfv", "fab fragment*"), _TARGETING),
+    ("peptide", named("targeting peptide*", "homing peptide*", "peptide targeted", "placenta homing*")),
+    ("hyaluronic_acid", named("hyaluron*"), _TARGETING),
 ]
 NO_LIGAND = "none"
 
-_DELIVERY = r"deliver|encapsulat|load|payload|cargo"
+_CARRIED = named("deliver*", "encapsulat*", "loaded", "loading", "carrying", "carrier*", "cargo*", "transfect*", "release*")
 PAYLOAD_RULES = [
-    ("doxorubicin", r"doxorubicin|\bdox\b"),
-    ("paclitaxel", r"paclitaxel|taxol"),
-    ("siRNA", r"sirna|si-rna|small interfering rna"),
-    ("mRNA", r"\bmrna\b"),
-    ("miRNA", r"mirna|microrna"),
-    ("CRISPR", r"crispr|cas9|cas-9"),
-    ("insulin", r"insulin\b", _DELIVERY),
-    ("metformin", r"metformin"),
-    ("dexamethasone", r"dexamethasone"),
-    ("curcumin", r"curcumin"),
-    ("anakinra", r"anakinra|il-1r"),
-    ("growth_factor", r"\bigf|growth factor", r"deliver|encapsulat"),
-    ("antioxidant", r"antioxidant", r"deliver|encapsulat|load"),
-    ("aspirin", r"aspirin|acetylsalicylic"),
-    ("heparin", r"heparin"),
-    ("progesterone", r"progesterone"),
-    ("oxytocin", r"oxytocin"),
-    ("pDNA", r"plasmid|\bdna\b|pdna", r"deliver|encapsulat|transfect"),
+    ("doxorubicin", named("doxorubicin*", "adriamycin", "dox")),
+    ("paclitaxel", named("paclitaxel*", "taxol")),
+    ("siRNA", named("sirna*", "small interfering rna*", "short interfering rna*")),
+    ("mRNA", named("mrna", "messenger rna"), _CARRIED),
+    ("miRNA", named("mirna*", "microrna*", "mir*"), _CARRIED),
+    ("CRISPR", named("crispr*", "cas9*")),
+    ("insulin", named("insulin"), _CARRIED),
+    ("metformin", named("metformin")),
+    ("dexamethasone", named("dexamethasone*")),
+    ("curcumin", named("curcumin*")),
+    ("anakinra", named("anakinra", "interleukin 1 receptor antagonist")),
+    ("growth_factor", named("growth factor*", "igf*", "vegf*"), _CARRIED),
+    ("antioxidant", named("antioxidant*", "mitoq", "resveratrol"), _CARRIED),
+    ("aspirin", named("aspirin", "acetylsalicylic acid")),
+    ("heparin", named("heparin*", "enoxaparin")),
+    ("progesterone", named("progesterone*")),
+    ("oxytocin", named("oxytocin*")),
+    ("pDNA", named("pdna", "plasmid*", "dna vaccine*"), _CARRIED),
 ]
 NO_PAYLOAD = "none"
 
@@ -172,35 +193,34 @@ CHARGE_WORDING_RULES = [
 ]
 
 # --- Study model, cell lines, species ---------------------------------------------
+_PLACENTAL_LINES = ("bewo*", "jeg 3*", "jeg3*", "jar cell*", "htr 8*", "swan 71")
 MODEL_RULES = [
-    ("in_vivo", r"in.vivo|\bmice\b|\bmouse\b|\brats?\b|\brabbits?\b|animal model|\bmurine\b|"
-                r"\brodents?\b"),
-    ("in_vitro", r"in.vitro|cell.culture|cultured cells|well.plate|transwell"),
-    ("ex_vivo", r"ex.vivo|perfusion|tissue explant|explant culture"),
-    ("in_silico", r"in.silico|computational|simulation|molecular dynamics|docking"),
-    ("in_vitro", r"bewo|\bjeg|\bjar\b|htr-8|swan"),
+    ("in_vivo", named("in vivo", "mouse", "mice", "murine", "rat", "rats", "rabbit*", "sheep", "dams", "animal model*")),
+    ("in_vitro", named("in vitro", "cell culture*", "cultured*", "monolayer*", "transwell*", "organoid*", *_PLACENTAL_LINES)),
+    ("ex_vivo", named("ex vivo", "perfused placenta*", "placental perfusion", "explant*", "perfusion model*")),
+    ("in_silico", named("in silico", "simulat*", "computational*", "pbpk*", "molecular docking", "machine learning")),
 ]
 
 MATERNAL_CELL_LINE_RULES = [
-    ("BeWo", r"bewo"),
-    ("JEG-3", r"jeg-?3"),
-    ("JAR", r"\bjar\b"),
-    ("HTR-8/SVneo", r"htr-?8|swan[\s-]?71"),
-    ("primary_trophoblast", r"human placental|primary trophoblast"),
+    ("BeWo", named("bewo*")),
+    ("JEG-3", named("jeg 3*", "jeg3*")),
+    ("JAR", named("jar", "jar cell*")),
+    ("HTR-8/SVneo", named("htr 8*", "htr8*", "swan 71")),
+    ("primary_trophoblast", named("primary trophoblast*", "primary human trophoblast*", "primary cytotrophoblast*")),
 ]
 FETAL_CELL_LINE_RULES = [
-    ("HUVEC", r"huvec"),
-    ("HPEC-A2", r"hpec|a2 cell|hfpec"),
+    ("HUVEC", named("huvec*", "umbilical vein endothelial*")),
+    ("HPEC-A2", named("hpec*", "placental endothelial cell*")),
 ]
 
 SPECIES_RULES = [
-    ("mouse", r"\bmouse\b|\bmice\b|\bmurine\b"),
-    ("rat", r"\brats?\b"),
-    ("human", r"\bhuman\b|patient|women|clinical|bewo|jeg|htr-8"),
-    ("rabbit", r"\brabbits?\b"),
-    ("sheep", r"\bsheep\b|\bovine\b|\bewes?\b"),
-    ("zebrafish", r"\bzebrafish\b"),
-    ("guinea_pig", r"\bguinea pigs?\b"),
+    ("mouse", named("mouse", "mice", "murine", "c57bl*", "balb*")),
+    ("rat", named("rat", "rats", "sprague dawley", "wistar")),
+    ("human", named("human*", "women", "woman", "patient*", "volunteer*", *_PLACENTAL_LINES)),
+    ("rabbit", named("rabbit*")),
+    ("sheep", named("sheep", "ewe", "ewes", "ovine")),
+    ("zebrafish", named("zebrafish", "danio rerio")),
+    ("guinea_pig", named("guinea pig*")),
 ]
 
 # --- Gestational stage --------------------------------------------------------------
@@ -220,27 +240,32 @@ STAGE_RULES = [
 ]
 
 ROUTE_RULES = [
-    ("IV", r"intraven|i\.v\.|\biv inject|\biv admin|tail vein"),
-    ("oral", r"\boral\b|gavage|ingestion|drinking water"),
-    ("inhalation", r"inhalat|intranasal|pulmonary|aerosol|nebuliz"),
-    ("IP", r"intraperitoneal|i\.p\."),
-    ("SC", r"subcutaneous|s\.c\."),
-    ("IM", r"intramuscular|i\.m\."),
-    ("dermal", r"transdermal|topical|dermal"),
-    ("apical_in_vitro", r"apical|basolateral|transwell"),
-    ("maternal_circuit", r"maternal.{0,10}circuit|perfusion"),
+    ("IV", named("intravenous*", "iv", "i.v.", "tail vein", "injected into the vein")),
+    ("oral", named("oral", "orally", "gavage*", "ingest*", "dietary", "drinking water", "per os")),
+    ("inhalation", named("inhal*", "intranasal*", "intratracheal*", "aerosol*", "airborne", "nose only")),
+    ("IP", named("intraperitoneal*", "i.p.", "ip injection*")),
+    ("SC", named("subcutaneous*", "s.c.")),
+    ("IM", named("intramuscular*", "i.m.")),
+    ("dermal", named("dermal*", "transdermal*", "topical*", "skin application")),
+    ("apical_in_vitro", named("apical*", "basolateral*", "transwell*")),
+    ("maternal_circuit", named("maternal circuit*", "maternal circulation", "maternal side", "perfus*")),
 ]
 
 # --- Dose: units in priority order (not text order), no conversion -----------------
-_MICRO = r"(?:ug|µg|μg)"
+def _amount(mass: str, per: str = "") -> str:
+    """A number with an optional error, a unit and what it is given per (``/`` or ``-1``)."""
+    return _NUM + _ERR + r"\s*" + mass + (rf"(?:\s*/\s*{per}|\s*{per}\s*[-−]1)(?!\p{{L}})" if per else "")
+
+
+_MICROGRAM = "(?:[uµμ]g|mcg)"
 DOSE_RULES = [
-    ("mg_kg", _NUM + _ERR + r"\s*mg\s*/\s*kg", False),
-    ("ug_mL", _NUM + _ERR + r"\s*" + _MICRO + r"\s*/\s*ml", False),
-    ("mg_mL", _NUM + _ERR + r"\s*mg\s*/\s*ml", False),
-    ("ug_kg", _NUM + _ERR + r"\s*" + _MICRO + r"\s*/\s*kg", False),
+    ("mg_kg", _amount("mg", "kg"), False),
+    ("ug_mL", _amount(_MICROGRAM, "ml"), False),
+    ("mg_mL", _amount("mg", "ml"), False),
+    ("ug_kg", _amount(_MICROGRAM, "kg"), False),
     # nanomolar is told from nanometres by case, so it runs on the original text
-    ("nM", _NUM + _ERR + r"\s*(?:nM\b|nmol)", True),
-    ("ppm", _NUM + r"\s*ppm", False),
+    ("nM", _amount(r"(?:nM|nmol)\b"), True),
+    ("ppm", _amount(r"ppm\b"), False),
 ]
 
 # --- Exposure duration ----------------------------------------------------------------
@@ -271,133 +296,98 @@ ACCUMULATION_CUE = (
     r"tropism.{0,10}?placent|placental.{0,10}?retention"
 )
 
-TOXICITY_CUE = r"cytotox|toxicit|cell death|apoptosis|necrosis|viabilit|\bmtt\b|\bwst|ldh release"
+TOXICITY_CUE = named("cytotoxic*", "toxic*", "embryotoxic*", "cell death", "viability", "apopto*", "necro*", "ldh", "mtt")
 TOXICITY_NEGATION = (
-    r"no.{0,10}?cytotox|non.{0,5}?toxic|no.{0,10}?toxicit|biocompat|low.{0,5}?toxicit|"
-    r"\bsafe\b|no adverse|no.{0,5}?cell death"
+    named("biocompatible", "biocompatibility", "nontoxic", "non toxic", "non cytotoxic", "well tolerated", "safe",
+          "no adverse*", "harmless")
+    + "|" + named("no", "not", "without", "low", "negligible", "minimal", "absence of")
+    + r"[^.;]{0,20}" + named("cytotoxic*", "toxic*", "cell death", "loss of viability")
 )
 TOXICITY_TYPE_RULES = [
-    ("apoptosis", r"apoptosis|apoptotic"),
-    ("necrosis", r"necrosis|necrotic"),
-    ("oxidative_stress", r"oxidative stress|\bros\b|reactive oxygen"),
-    ("inflammation", r"inflammat|il-6|il-1|tnf|cytokine"),
-    ("genotoxicity", r"dna damage|genotox"),
+    ("apoptosis", named("apopto*", "caspase*")),
+    ("necrosis", named("necrosis", "necrotic")),
+    ("oxidative_stress", named("oxidative stress", "oxidative damage", "reactive oxygen*", "ros")),
+    ("inflammation", named("inflammat*", "proinflammat*", "cytokine*", "interleukin*", "tnf*")),
+    ("genotoxicity", named("genotox*", "dna damage", "dna strand break*", "mutagen*", "comet assay")),
 ]
 TOXICITY_DEFAULT_TYPE = "cytotoxicity"
 TOXICITY_MAX_TYPES = 5
 
 DETECTION_RULES = [
-    ("ICP-MS", r"icp[\s-]?ms|icp[\s-]?oes|icp[\s-]?aes"),
-    ("LA-ICP-MS", r"la[\s-]icp"),
-    ("fluorescence", r"fluorescen|confocal|\bfacs\b|flow cytom"),
-    ("TEM", r"\btem\b|transmission electron"),
-    ("SEM", r"\bsem\b|scanning electron"),
-    ("dark_field", r"dark.field|darkfield"),
-    ("CT", r"\bct\s*imag|micro.ct|computed tomograph|\bct scan"),
-    ("MRI", r"\bmri\b|magnetic resonance imag"),
-    ("PET", r"\bpet\b|positron emission"),
-    ("SPECT", r"\bspect\b"),
-    ("Raman", r"raman|\bsers\b"),
-    ("ELISA", r"\belisa\b"),
-    ("western_blot", r"western blot"),
-    ("qPCR", r"qpcr|rt-pcr|real-time pcr"),
-    ("histology", r"histolog|h&e|immunohistochem|\bihc\b"),
-    ("UV-Vis", r"uv[\s-]?vis|spectrophotom"),
-    ("mass_spec", r"mass spec|ms/ms|lc-ms|hplc"),
+    ("ICP-MS", named("icp ms", "icp oes", "icp aes", "inductively coupled plasma*")),
+    ("LA-ICP-MS", named("la icp*", "laser ablation*")),
+    ("fluorescence", named("fluorescen*", "fluorophore*", "confocal*", "flow cytometry", "ivis")),
+    ("TEM", named("tem", "transmission electron micro*")),
+    ("SEM", named("sem", "scanning electron micro*")),
+    ("dark_field", named("dark field*", "hyperspectral*")),
+    ("CT", named("computed tomography", "micro ct", "ct imaging", "ct scan*")),
+    ("MRI", named("mri", "magnetic resonance imaging")),
+    ("PET", named("positron emission*", "pet imaging", "pet ct")),
+    ("SPECT", named("spect", "single photon emission*")),
+    ("Raman", named("raman", "sers")),
+    ("ELISA", named("elisa*", "immunosorbent*")),
+    ("western_blot", named("western blot*", "immunoblot*")),
+    ("qPCR", named("qpcr", "rt pcr", "rt qpcr", "real time pcr", "quantitative pcr")),
+    ("histology", named("histolog*", "histopatholog*", "immunohistochem*", "haematoxylin", "hematoxylin")),
+    ("UV-Vis", named("uv vis*", "spectrophotomet*", "absorbance")),
+    ("mass_spec", named("mass spectromet*", "lc ms*", "gc ms", "hplc*", "maldi*")),
 ]
 
 INDIRECT_EFFECT_RULES = [
-    ("FGR", r"fetal growth restrict|\bfgr\b|\biugr\b|growth restrict"),
-    ("preterm_birth", r"preterm.{0,10}(?:birth|deliver|labor)"),
-    ("preeclampsia", r"preeclamp|pre-eclamp|hypertens.{0,10}pregnan"),
-    ("fetal_loss", r"resorption|abortion|miscarr|fetal loss|fetal death"),
-    ("placental_dysfunction", r"placental insufficien|placental dysfunction"),
-    ("inflammation", r"inflammation|inflammat.{0,10}placent"),
-    ("oxidative_stress", r"oxidative stress.{0,15}placent|placental.{0,15}oxidative"),
-    ("low_birth_weight", r"birth weight|small for gestational|\bsga\b"),
-    ("malformation", r"malformation|teratogen|birth defect|congenital"),
+    ("FGR", named("fetal growth restriction", "intrauterine growth*", "growth restrict*", "growth retardation", "fgr", "iugr")),
+    ("preterm_birth", named("preterm birth*", "preterm labo*", "preterm deliver*", "premature birth*", "premature labo*")),
+    ("preeclampsia", named("preeclamp*", "pre eclamp*", "gestational hypertension")),
+    ("fetal_loss", named("resorption*", "resorbed", "miscarriage*", "stillbirth*", "fetal death*", "fetal loss*", "abortion*")),
+    ("placental_dysfunction", named("placental dysfunction", "placental insufficiency", "placental damage", "placental injury")),
+    ("inflammation", named("placental inflammation", "inflammation", "chorioamnionitis", "villitis")),
+    ("oxidative_stress", named("placental oxidative stress", "oxidative stress in the placenta", "oxidative stress in placenta*")),
+    ("low_birth_weight", named("birth weight", "birthweight", "small for gestational age", "fetal weight", "sga")),
+    ("malformation", named("malformation*", "malformed", "teratogen*", "birth defect*", "congenital*", "skeletal anomal*")),
 ]
 
-_DISTRIBUTION = r"distribut|accumul|organ|biodistribut"
+_SPREAD = named("biodistribut*", "distribut*", "accumulat*", "deposit*", "organ", "organs", "detected in", "found in")
 ORGAN_RULES = [
-    ("liver", r"liver|hepat", _DISTRIBUTION),
-    ("spleen", r"spleen|splenic", _DISTRIBUTION),
-    ("kidney", r"kidney|renal", _DISTRIBUTION),
-    ("lung", r"\blungs?\b|pulmonary", _DISTRIBUTION),
-    ("brain", r"brain", _DISTRIBUTION + r"|cross.{0,40}barrier"),
-    ("heart", r"heart|cardiac", _DISTRIBUTION),
+    ("liver", named("liver*", "hepatic", "hepatocyte*", "kupffer*"), _SPREAD),
+    ("spleen", named("spleen*", "splenic"), _SPREAD),
+    ("kidney", named("kidney*", "renal", "glomerul*"), _SPREAD),
+    ("lung", named("lung", "lungs", "pulmonary", "alveol*"), _SPREAD),
+    ("brain", named("brain*", "cerebral", "hippocamp*"), _SPREAD),
+    ("heart", named("heart*", "cardiac", "myocard*"), _SPREAD),
 ]
 
-# --- Brief pack: one label per field, all *first* rules -----------------------------
-BRIEF_MATERIAL_RULES = [
-    ("Au", "inorganic_metal",
-     r"\bgold\b|aunp|au np|au-np|\bgnps?\b|\bau\b.{0,10}nano|nanorod.{0,10}gold|"
-     r"gold.{0,10}nanorod|nanostar|nanocluster.{0,10}gold|gold.{0,10}nanocluster"),
-    ("Ag", "inorganic_metal", r"\bsilver\b|agnp|ag np"),
-    ("liposome", "lipid_based", r"liposom"),
-    ("LNP", "lipid_based", r"lipid nanoparticle|lipid-nanoparticle|\blnps?\b"),
-    ("PLGA", "polymer", r"\bplga\b"),
-    ("polystyrene", "polymer", r"polystyrene"),
-    ("TiO2", "inorganic_metal_oxide", r"tio2|titanium"),
-    ("SiO2", "inorganic_metal_oxide", r"sio2|silica.nano"),
-    ("NP_unspecified", "unspecified", r"nanoparticle|nano.particle"),
-]
-BRIEF_MODEL_RULES = [
-    ("in_vivo", r"in.vivo|\bmice\b|\bmouse\b|\brats?\b|\bmurine\b"),
-    ("in_vitro", r"in.vitro|cell.culture|transwell|bewo|\bjeg"),
-    ("ex_vivo", r"ex.vivo|perfusion"),
-]
-BRIEF_SPECIES_RULES = [
-    ("mouse", r"\bmouse\b|\bmice\b"),
-    ("rat", r"\brat\b"),
-    ("human", r"\bhuman\b|bewo|jeg|patient"),
-]
-BRIEF_SIZE_PATTERN = r"(?<![\d.])(\d+(?:\.\d+)?)\s*nm\b"
-BRIEF_ROUTE_RULES = [("IV", r"intraven|i\.v\.|tail vein"), ("oral", r"\boral\b|gavage")]
-BRIEF_TRANSLOCATION_CUE = r"translocat|cross.{0,10}?placent|fetal.{0,10}?transfer"
-BRIEF_TRANSLOCATION_NEGATION = r"no.{0,10}?translocat|did not cross"
-BRIEF_TOXICITY_NEGATION = r"no.{0,10}?cytotox|non.toxic|biocompat|\bsafe\b"
-BRIEF_TOXICITY_CUE = r"cytotox|toxic|cell death"
-BRIEF_COATING_RULES = [
-    ("PEG", r"\bpeg\b|pegylat|mpeg"), ("COOH", r"\bcooh\b|carboxyl"), ("citrate", r"citrate"),
-]
-BRIEF_DETECTION_RULES = [
-    ("ICP-MS", r"icp.ms|icp.oes"), ("fluorescence", r"fluorescen|confocal"), ("TEM", r"\btem\b"),
-]
-BRIEF_STAGE_DAY_PATTERN = r"(?<![\p{L}\p{N}])(?:gd|gestational day|e)\s*(\d+)"
-BRIEF_STAGE_RULES = [("term", r"\bterm\b.{0,10}placent")]
-BRIEF_LIGAND_RULES = [("CGKRK", r"cgkrk"), ("iRGD", r"irgd"), ("folate", r"folate|folic")]
-BRIEF_PAYLOAD_RULES = [("siRNA", r"sirna"), ("mRNA", r"\bmrna\b"), ("doxorubicin", r"doxorubicin")]
-BRIEF_EFFECT_RULES = [("FGR", r"fetal growth restrict|\bfgr\b|\biugr\b"), ("preeclampsia", r"preeclamp")]
+# --- Brief pack: one label per field, all *first* rules, for the commonest labels ------
+BRIEF_MATERIAL_RULES = only(MATERIAL_RULES, "Au", "Ag", "liposome", "LNP", "PLGA", "polystyrene", "TiO2", "SiO2",
+                            "NP_unspecified")
+BRIEF_MODEL_RULES = only(MODEL_RULES, "in_vivo", "in_vitro", "ex_vivo")
+BRIEF_SPECIES_RULES = only(SPECIES_RULES, "mouse", "rat", "human")
+BRIEF_SIZE_PATTERN = _NANOMETRES
+BRIEF_ROUTE_RULES = only(ROUTE_RULES, "IV", "oral")
+BRIEF_TRANSLOCATION_CUE = TRANSLOCATION_CUE
+BRIEF_TRANSLOCATION_NEGATION = TRANSLOCATION_NEGATION
+BRIEF_TOXICITY_NEGATION = TOXICITY_NEGATION
+BRIEF_TOXICITY_CUE = TOXICITY_CUE
+BRIEF_COATING_RULES = only(COATING_RULES, "PEG", "COOH", "citrate")
+BRIEF_DETECTION_RULES = only(DETECTION_RULES, "ICP-MS", "fluorescence", "TEM")
+BRIEF_STAGE_DAY_PATTERN = STAGE_DAY_PATTERN
+BRIEF_STAGE_RULES = only(STAGE_RULES, "term")
+BRIEF_LIGAND_RULES = only(LIGAND_RULES, "CGKRK", "iRGD", "folate")
+BRIEF_PAYLOAD_RULES = [rule[:2] for rule in only(PAYLOAD_RULES, "siRNA", "mRNA", "doxorubicin")]
+BRIEF_EFFECT_RULES = only(INDIRECT_EFFECT_RULES, "FGR", "preeclampsia")
 BRIEF_NOTES_CHARS = 120
 
 # --- Full-text pack: fills for missing fields from landed articles ---------------------
-FULLTEXT_SIZE_PATTERNS = [
-    r"(?:diameter|size|hydrodynamic|dls|dh)\s*(?:of|=|:|was)\s*(?:approximately\s*|~)?"
-    + _NUM + _ERR + r"\s*nm\b",
-    r"(?<![\d.])" + _NUM + _ERR + r"\s*nm\s*(?:in diameter|in size|diameter)",
-]
-FULLTEXT_SIZE_METHOD_RULES = SIZE_METHOD_RULES[:3]
+FULLTEXT_SIZE_PATTERNS = SIZE_PATTERNS[:2]
+FULLTEXT_SIZE_METHOD_RULES = only(SIZE_METHOD_RULES, "DLS", "TEM", "NTA")
 FULLTEXT_DOSE_RULES = DOSE_RULES[:2]
-FULLTEXT_STAGE_RULES = [("term", r"\bterm\b.{0,10}placent")]
-FULLTEXT_ROUTE_RULES = [("IV", r"intraven|i\.v\.|tail vein"), ("oral", r"\boral\b|gavage")]
-FULLTEXT_HOURS = r"(?<![\d.])(\d+)\s*(?:h|hr|hour)s?(?:\s|\.|$)"
+FULLTEXT_STAGE_RULES = BRIEF_STAGE_RULES
+FULLTEXT_ROUTE_RULES = BRIEF_ROUTE_RULES
+FULLTEXT_HOURS = DURATION_HOURS
 # Placental tissue uptake: "placent", up to 20 characters, a mass per gram of tissue.
 UPTAKE_PATTERN = r"placent.{0,20}?(\d+(?:\.\d+)?)\s*(ug|µg|μg|ng)\s*/\s*g"
-FULLTEXT_MATERNAL_CELL_RULES = [
-    ("BeWo", r"bewo"), ("JEG-3", r"jeg.?3"), ("HTR-8/SVneo", r"htr.?8"),
-]
-FULLTEXT_DETECTION_RULES = [
-    ("ICP-MS", r"icp.ms|icp.oes"), ("fluorescence", r"fluorescen|confocal"),
-    ("histology", r"histolog|h&e|immunohistochem"), ("dark_field", r"dark.field"),
-    ("CT", r"\bct\b.{0,10}imag|micro.ct"),
-]
-FULLTEXT_SHAPE_RULES = [("spherical", r"spheric|sphere"), ("rod", r"\brods?\b|nanorod")]
-FULLTEXT_COATING_RULES = BRIEF_COATING_RULES + [("chitosan", r"chitosan")]
-FULLTEXT_ORGAN_RULES = [
-    ("liver", r"liver|hepat", r"distribut|accumul|biodistribut|organ"),
-    ("spleen", r"spleen", r"distribut|accumul"),
-    ("kidney", r"kidney|renal", r"distribut|accumul"),
-]
+FULLTEXT_MATERNAL_CELL_RULES = only(MATERNAL_CELL_LINE_RULES, "BeWo", "JEG-3", "HTR-8/SVneo")
+FULLTEXT_DETECTION_RULES = only(DETECTION_RULES, "ICP-MS", "fluorescence", "histology", "dark_field", "CT")
+FULLTEXT_SHAPE_RULES = only(SHAPE_RULES, "spherical", "rod")
+FULLTEXT_COATING_RULES = only(COATING_RULES, "PEG", "COOH", "citrate", "chitosan")
+FULLTEXT_ORGAN_RULES = only(ORGAN_RULES, "liver", "spleen", "kidney")
 # Materials whose sparse records are worth filling from full text.
 FULLTEXT_COHORT = ("Au", "liposome", "LNP", "lipid_NP")

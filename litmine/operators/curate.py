@@ -19,7 +19,7 @@ from litmine.operators.ordering import best_per_group, sequence_within
 from litmine.session import materialize
 
 BATCH_PRIORITY = {"found": 1, "enriched": 2, "additional": 3}
-MAX_SUFFIX_LETTERS = 6
+MAX_SUFFIX_LETTERS = 12  # more suffixes than a long can count rows
 
 
 def distinct_papers(papers: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def load_papers(papers: DataFrame) -> DataFrame:
         _blank_to_null("pmid").alias("pmid"),
         _blank_to_null("pmcid").alias("pmcid"),
         _blank_to_null("doi").alias("doi"),
-        R.extract(year, r"^(\d{4})(?!\d)").cast("int").alias("year"),
+        R.extract(year, r"^([0-9]{4})(?![0-9])").try_cast("int").alias("year"),
         "authors", "title", "abstract", "batch",
         F.element_at(prio, F.col("batch")).cast("int").alias("priority"),
         "retrieved_at",
@@ -136,18 +136,10 @@ def suffix_letters(n: Column, max_letters: int = MAX_SUFFIX_LETTERS) -> Column:
     return expr
 
 
-def suffix_rank(word: Column, max_letters: int = MAX_SUFFIX_LETTERS) -> Column:
-    """Inverse of :func:`suffix_letters` for a lower-case word of 1..max_letters letters."""
-    length = F.length(word)
-    value = F.lit(0).cast("long")
-    for i in range(max_letters):
-        ch = F.substring(word, i + 1, 1)
-        digit = F.ascii(ch) - 97
-        value = F.when(F.lit(i) < length, value * 26 + digit).otherwise(value)
-    offsets = F.lit(0).cast("long")
-    for length_below in range(1, max_letters):
-        offsets = offsets + F.when(length > length_below, F.lit(26 ** length_below)).otherwise(0)
-    return offsets + value
+def suffix_rank(word: Column) -> Column:
+    """Inverse of :func:`suffix_letters` for a lower-case word of any length up to the limit."""
+    letters = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.ascii(F.substring(word, i, F.lit(1))))
+    return F.aggregate(letters, F.lit(0).cast("long"), lambda rank, code: rank * 26 + code - 96) - 1
 
 
 def suffix_ids(rows: DataFrame, id_col: str = "study_id",
@@ -172,7 +164,7 @@ def used_slots(used_ids: DataFrame, bases: DataFrame,
         ok = (F.length(tail) >= k) & (F.length(F.col("id")) > k) & ~((k == 1) & (word == "a"))
         parts.append(F.when(ok, F.struct(
             F.expr(f"substring(id, 1, length(id) - {k})").alias("base"),
-            suffix_rank(word, max_letters).alias("slot"))))
+            suffix_rank(word).alias("slot"))))
     exploded = used_ids.select(F.explode(F.array_compact(F.array(*parts))).alias("s"))
     return (exploded.select("s.base", "s.slot")
             .join(bases, "base", "left_semi").distinct())

@@ -276,7 +276,7 @@ def design_key(coating: Column, ligand: Column, payload: Column, charge: Column,
 
 def percent(p: Column) -> Column:
     """Probability to an integer percentage, rounding half to even."""
-    return F.bround(p * 100.0, 0).cast("int")
+    return F.bround(F.round(p * 10000.0, 0).cast("decimal(9,0)") / 100, 0).cast("int")
 
 
 def prediction_lookup(scored: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def tag_payloads(text: Column, rules=P.PAYLOAD_RULES) -> Column:
 
 def zeta_value(text: Column, pattern: str = P.ZETA_PATTERN) -> Column:
     raw = R.extract(text, pattern)
-    return F.regexp_replace(raw, "−", "-").cast("double")
+    return F.regexp_replace(raw, "−", "-").try_cast("double")
 
 
 def charge_category(zeta: Column, text: Column, wording=P.CHARGE_WORDING_RULES) -> Column:
@@ -311,7 +311,7 @@ def extract_records_brief(papers: DataFrame, source: str = "pubmed_enrichment")
     t = F.col("text")
     cite = derive_citation(F.col("authors"), F.col("year"), F.col("pmid"), F.col("pmcid"),
                            F.col("title"), notes_chars=P.BRIEF_NOTES_CHARS)
-    z = R.number(t, r"zeta.{0,20}?([+-]?\d+(?:\.\d+)?)\s*mv")
+    z = zeta_value(t)
     day = R.extract(t, P.BRIEF_STAGE_DAY_PATTERN)
     size = R.first_valid([R.number(t, P.BRIEF_SIZE_PATTERN)], *P.SIZE_RANGE)
     tox = (F.when(R.matches(t, P.BRIEF_TOXICITY_NEGATION), F.lit(False))

@@ -74,6 +74,8 @@ def class_balance(typed: DataFrame, targets=S.TARGETS, min_rows: int = 30) -> Da
     per = long.groupBy("target").agg(F.count("*").alias("n"),
                                      F.count_if(F.col("label") == 1).alias("n_yes"),
                                      F.count_if(F.col("label") == 0).alias("n_no"))
+    every = typed.sparkSession.createDataFrame([(t,) for t in targets], "target string")
+    per = every.join(per, "target", "left").fillna(0, subset=["n", "n_yes", "n_no"])
     hi = F.greatest("n_yes", "n_no")
     lo = F.least("n_yes", "n_no")
     return per.select(

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from litmine.session import materialize
+
 
 def _as_order(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o).asc() if isinstance(o, str) else o for o in order]
@@ -35,6 +37,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order)
         .withColumn("_pid", F.spark_partition_id())
     )
+    # Read twice below. Without a written copy each reading would draw its own range bounds.
+    ranged = materialize(ranged)
     local_w = (Window.partitionBy("_pid", *keys).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select(

@@ -47,7 +47,7 @@ def gestational_day(stage: Column, markers=S.MISSING_MARKERS) -> Column:
     optional GD/gd/E/e prefix when at most 21, else NULL."""
     t = utrim(stage)
     t = F.when(~t.isin(*markers), t)
-    num = R.extract(t, r"^(?:GD|gd|E|e)?(\d+(?:\.\d+)?)").cast("double")
+    num = R.extract(t, r"^(?:GD|gd|E|e)?([0-9]+(?:\.[0-9]+)?)").try_cast("double")
     return (F.when(F.lower(t) == "term", F.lit(19.0))
             .when(F.lower(t) == "preterm", F.lit(17.0))
             .when(num <= 21, num))

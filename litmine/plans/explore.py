@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.operators import explore as E
+from litmine.operators import search as SE
 from litmine.operators.typed import normalize_stage, typed_records
 from litmine.session import scratch_path
 from litmine.sources import records as csvio
@@ -90,3 +91,14 @@ def records_round_trip(spark, folder, out_path: str | None = None) -> DataFrame:
     path = out_path or scratch_path(spark, "records-csv")
     csvio.write_csv(tables.study_records(spark, folder), path, cols)
     return csvio.read_text_csv(spark, path, cols)
+
+
+def records_naming_peg(spark, folder):
+    """Records that mention PEG in any searchable field."""
+    return SE.search_records(tables.study_records(spark, folder), "PEG")
+
+
+def lipid_records_without_crossing(spark, folder):
+    """Records on lipid particles that did not cross the placenta."""
+    return SE.filter_facets(tables.study_records(spark, folder), translocation=False,
+                            core_material=("liposome", "LNP", "lipid_NP"))

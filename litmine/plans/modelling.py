@@ -263,17 +263,21 @@ def predicted_grid(spark, folder, preset: str = "liposome") -> DataFrame:
     """Every design of a preset with P(yes) of each outcome from the selected models."""
     ds, choice, models = _fitted(spark, folder, tuple(OPTIMISER_FEATURES))
     grid = D.design_grid(tables.grid_factors(spark, folder), preset)
-    df = FE.apply_codes(_grid_features(grid), ds.vocab, ds.categorical)
+    used = [c for c in OPTIMISER_FEATURES + S.NUMERIC_FEATURES if c in grid.columns]
+    # Factors that no model looks at, such as the day, are joined back after scoring.
+    levels = grid.dropDuplicates(used).select(F.struct(*used).alias("levels"), *used)
+    scored = FE.apply_codes(_grid_features(levels), ds.vocab, ds.categorical)
     for target in S.TARGETS:
         name = PROB_COLUMNS[target]
         if target not in models:
-            df = df.withColumn(name, F.lit(None).cast("double"))
+            scored = scored.withColumn(name, F.lit(None).cast("double"))
             continue
         model, med = models[target]
-        scored = model.predict(M.impute(df, med, ds.numeric))
-        df = scored.withColumnRenamed("p_yes", name).drop(
-            "features", "rawPrediction", "probability", "prediction")
-    return df
+        # Filled medians and encoded columns of one model must not reach the next.
+        kept = scored.withColumn("kept", F.struct(*scored.columns))
+        scored = model.predict(M.impute(kept, med, ds.numeric)).select("kept.*", F.col("p_yes").alias(name))
+    scored = materialize(scored.select("levels.*", *PROB_COLUMNS.values()))
+    return grid.join(scored, used)
 
 
 def grid_predictions(spark, folder, preset: str = "liposome"):
@@ -320,7 +324,7 @@ def select_and_board(spark, folder):
 
 
 def liposome_optimum(spark, folder, k: int = 100):
-    scored = _optimised(spark, folder, "liposome")
+    scored = materialize(_optimised(spark, folder, "liposome"))
     ranked = D.top_designs(scored, k).select(*OPTIMUM_COLUMNS)
     ranked = materialize(ranked)
     levels = D.rank_levels(scored, tables.grid_factors(spark, folder), "liposome")
