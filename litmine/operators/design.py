@@ -8,6 +8,7 @@ joins to the level tables (which are bounded by the preset's configuration), so
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from litmine import schema as S
 from litmine.operators.extract import utrim
 from litmine.operators.ordering import best_per_group, sequence_within
 from litmine.operators.typed import gestational_day, typed_records
+from litmine.session import materialize
 
 # Composite score weights: reward accumulation, penalise transfer and toxicity.
 SCORE_WEIGHTS = {"accum": 2.0, "trans": -1.5, "tox": -1.0}
@@ -269,6 +271,57 @@ def interaction_matrix(scored: DataFrame, row: str = "surface_coating",
                         scaled("trans", invert=True).alias("trans_scaled"))
 
 
+def outcome_cells(typed: DataFrame, row: str = "surface_coating",
+                  col: str = "targeting_ligand") -> DataFrame:
+    """(measure, row, col, value): the share of true among the known outcomes of each cell."""
+    outcomes = F.explode(F.array(*[F.struct(F.lit(t).alias("measure"), F.col(t).alias("known"))
+                                   for t in S.TARGETS])).alias("o")
+    return (typed.where(F.col(row).isNotNull() & F.col(col).isNotNull()).select(row, col, outcomes)
+            .where("o.known is not null").groupBy("o.measure", row, col)
+            .agg(F.avg(F.col("o.known").cast("int")).alias("value")))
+
+
+def scale_matrix(cells: DataFrame, low_is_good: Column | bool = False, by: Sequence[str] = (),
+                 value: str = "value") -> DataFrame:
+    """Add ``scaled`` to the cells of a matrix, or of one per ``by``: 1 is the best cell and 0
+    the worst. Where all cells are equal it is 0.5."""
+    cells = materialize(cells)
+    ends = cells.groupBy(*by).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    share = (F.col(value) - F.col("_low")) / (F.col("_high") - F.col("_low"))
+    low_is_good = low_is_good if isinstance(low_is_good, Column) else F.lit(low_is_good)
+    scaled = (F.when(F.col("_low") == F.col("_high"), 0.5)
+              .when(low_is_good, 1 - share).otherwise(share))
+    joined = cells.join(ends, list(by)) if by else cells.crossJoin(ends)
+    return joined.select(*cells.columns, scaled.alias("scaled"))
+
+
+def untested_pairs(scored: DataFrame, records: DataFrame, measured: DataFrame, requests: DataFrame,
+                   material: str = "Au") -> DataFrame:
+    """Coating and ligand pairs of a scored grid without a record of ``material`` or a measured
+    design, ranked by their best design, with the number of requests that ask for them.
+
+    Scores that agree to six decimals are ties, which the smaller design id wins.
+    """
+    def pair(frame: DataFrame, coating: str, ligand: str, *more: str) -> DataFrame:
+        return frame.select(utrim(F.col(coating)).alias("_coating"), utrim(F.col(ligand)).alias("_ligand"), *more)
+
+    tried = pair(records.where(utrim(F.col("core_material")) == material), "surface_coating",
+                 "targeting_ligand").unionByName(pair(measured, "coating", "ligand")).distinct()
+    asked = (pair(requests, "coating", "ligand", "request_id").groupBy("_coating", "_ligand")
+             .agg(F.count_distinct("request_id").alias("n_requests")))
+    rounded = F.round("score", 6)
+    best = best_per_group(scored.withColumn("_score", rounded), ["surface_coating", "targeting_ligand"],
+                          [F.col("_score"), -F.col("design_id")], ["design_id", "score", "_score"])
+    best = best.select("*", utrim(F.col("surface_coating")).alias("_coating"),
+                       utrim(F.col("targeting_ligand")).alias("_ligand"))
+    open_ = (best.join(tried, ["_coating", "_ligand"], "left_anti")
+             .join(asked, ["_coating", "_ligand"], "left"))
+    # One row for each pair of grid levels, so a single ordered window is small.
+    rank = F.row_number().over(Window.orderBy(F.col("_score").desc(), "design_id")).cast("int")
+    return open_.select(rank.alias("rank"), "surface_coating", "targeting_ligand", "design_id", "score",
+                        F.coalesce("n_requests", F.lit(0)).alias("n_requests"))
+
+
 def design_key(coating: Column, ligand: Column, payload: Column, charge: Column,
                size_label: Column) -> Column:
     return F.concat_ws(",", coating, ligand, payload, charge, size_label)

@@ -6,14 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.operators import curate as C
+from litmine.operators import evidence as EV
+from litmine.operators.works import link_works
+from litmine.session import materialize, scratch_path
 from litmine.sources import tables
+from litmine.sources.harvest_files import land_harvest_files
 
 
-def loaded_papers(spark: SparkSession, folder: str) -> DataFrame:
-    return C.load_papers(tables.papers(spark, folder)).select(
+def loaded_papers(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Clean the harvested papers and land them as a typed table at ``out_path`` (a fresh
+    folder under the checkpoint folder by default)."""
+    path = out_path or scratch_path(spark, "papers")
+    C.load_papers(tables.papers(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path).select(
         "pos", "pmid", "pmcid", "doi", "year", "batch", "priority")
 
 
+def papers_of_harvest_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Read the raw JSON harvest files; land their papers and the unreadable files as tables."""
+    path = out_path or scratch_path(spark, "harvest")
+    return land_harvest_files(tables.harvest_files(spark, folder), f"{path}/papers", f"{path}/unreadable")
+
+
+def works_of_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which harvested papers are the same work, by any shared identifier."""
+    return link_works(tables.papers(spark, folder))
+
+
+def records_of_relevant_papers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 41-field evidence record of every paper on the topic, with typed fields."""
+    return EV.typed_extraction(C.screen_relevant(tables.papers(spark, folder)))
+
+
+def audited_records(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Compare the evidence table with its source papers; also write the agreement per field."""
+    audit = materialize(EV.audit_records(tables.study_records(spark, folder), tables.papers(spark, folder)))
+    EV.agreement(audit).write.parquet(out_path or scratch_path(spark, "agreement"))
+    return audit
+
+
 def deduplicated_papers(spark, folder):
     return C.dedupe_papers(C.distinct_papers(tables.papers(spark, folder)))
 

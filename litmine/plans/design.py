@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.operators import design as D
+from litmine.operators.typed import typed_records
 from litmine.sources import tables
 
 GRID_COLUMNS = ["design_id", "surface_coating", "targeting_ligand", "therapeutic_payload",
@@ -64,6 +65,18 @@ def coating_ligand_matrix(spark, folder, preset: str = "analysis"):
     return D.interaction_matrix(_scored(spark, folder, preset))
 
 
+def scaled_outcome_matrices(spark, folder):
+    """Share of each outcome per coating and ligand, scaled so that 1 is the best cell."""
+    cells = D.outcome_cells(typed_records(tables.study_records(spark, folder)))
+    return D.scale_matrix(cells, F.col("measure") != "placental_accumulation", by=("measure",))
+
+
+def untested_pairs(spark, folder):
+    """Coating and ligand pairs that nobody has tried on gold, best predicted score first."""
+    return D.untested_pairs(_scored(spark, folder), tables.study_records(spark, folder),
+                            tables.measured_designs(spark, folder), tables.design_requests(spark, folder))
+
+
 def outcome_lookup(spark, folder, preset: str = "analysis"):
     return D.prediction_lookup(_scored(spark, folder, preset))
 

@@ -4,14 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from litmine.operators import curate as C
 from litmine.operators import design as D
 from litmine.operators import explore as E
 from litmine.operators import fulltext as FT
-from litmine.plans import modelling
+from litmine.plans import design, explore, modelling
+from litmine.session import scratch_path
 from litmine.sources import tables
 
+# Sections of the published report: the job that fills each and the columns that name its entries.
+REPORT_SECTIONS = {
+    "day_rates": (explore.outcome_rates_by_day, ["gd"]),
+    "band_rates": (explore.outcome_rates_by_band, ["band"]),
+    "heatmap": (design.coating_ligand_matrix, ["surface_coating", "targeting_ligand"]),
+    "best_per_coating": (design.best_design_per_coating, ["surface_coating"]),
+    "sensitivity": (design.one_factor_sweep, ["factor", "level"]),
+    "comparison": (design.observed_versus_predicted, ["name"]),
+}
+
 
 def _nest(df: DataFrame, order: list | None = None) -> F.Column:
     """A whole (bounded) result as an array of structs, in a stable order."""
@@ -64,6 +76,32 @@ def gold_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
         _nest(D.compare_observed(tables.measured_designs(spark, folder), scored)).alias("observed"))
 
 
+def published_numbers(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the analysis report as one JSON document and return every number found in it.
+
+    Each section has one row per level or pair of levels, so the document stays small. Rows are
+    (section, entry, measure, value), read back from the written document.
+    """
+    path = out_path or scratch_path(spark, "report")
+    document = spark.range(1).select(*(_nest(job(spark, folder)).alias(name)
+                                       for name, (job, _) in REPORT_SECTIONS.items()))
+    (document.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+     .coalesce(1).write.text(path))
+    written = spark.read.schema(document.schema).json(path)
+    found = None
+    for name, (_, keys) in REPORT_SECTIONS.items():
+        rows = written.select(F.explode(name).alias("row")).select("row.*")
+        entry = F.concat_ws(",", *(F.regexp_replace(F.col(k).cast("string"), r"\.0$", "")
+                                   if isinstance(rows.schema[k].dataType, T.NumericType) else F.col(k) for k in keys))
+        numbers = F.explode(F.array(*(
+            F.struct(F.lit(f.name).alias("measure"), F.col(f.name).cast("double").alias("value"))
+            for f in rows.schema if isinstance(f.dataType, T.NumericType) and f.name not in keys)))
+        part = rows.select(F.lit(name).alias("section"), entry.alias("entry"), numbers.alias("n")).select(
+            "section", "entry", "n.*")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def curation_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Counts along the curation run: papers seen, relevant, removed as incidental,
     reclassified, added and enriched."""

@@ -117,6 +117,13 @@ MEASURED_SCHEMA = T.StructType([
     T.StructField("actual_uptake", T.DoubleType()),
 ])
 
+HARVEST_FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
 GRID_FACTORS_SCHEMA = T.StructType([
     T.StructField("preset", T.StringType()),
     T.StructField("factor", T.StringType()),

@@ -13,6 +13,7 @@ _SCHEMAS = {
     "design_requests": S.REQUESTS_SCHEMA,
     "measured_designs": S.MEASURED_SCHEMA,
     "grid_factors": S.GRID_FACTORS_SCHEMA,
+    "harvest_files": S.HARVEST_FILES_SCHEMA,
 }
 
 
@@ -50,3 +51,7 @@ def measured_designs(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_factors(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "grid_factors")
+
+
+def harvest_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "harvest_files")
