@@ -63,14 +63,21 @@ def _threads(answered: DataFrame) -> DataFrame:
     """The first message of each reply's thread and the replies between them.
 
     Every round doubles the distance over which a message looks back, so a chain of n replies
-    takes about log2(n) rounds.
+    takes about log2(n) rounds. Messages that have reached the start of their thread are done
+    and only looked up, so long threads alone take part in the later rounds.
     """
-    steps = answered.select("conv", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"))
+    done = None
+    active = answered.select("conv", "turn", "reply_to", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"),
+                             F.lit(False).alias("ended"))
     while True:
-        further = steps.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("earlier"),
-                               F.col("depth").alias("more"))
-        joined = materialize(steps.join(further, ["conv", "thread"], "left"))
-        steps = joined.select("conv", "turn", "reply_to", F.coalesce("earlier", "thread").alias("thread"),
-                              (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if joined.where("earlier is not null").isEmpty():
-            return steps
+        known = active if done is None else active.unionByName(done)
+        further = known.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("earlier"),
+                               F.col("depth").alias("more"), F.col("ended").alias("reached"))
+        moved = materialize(active.join(further, ["conv", "thread"], "left").select(
+            "conv", "turn", "reply_to", F.coalesce("earlier", "thread").alias("thread"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("reached", F.lit(True)).alias("ended")))
+        ended, active = moved.where("ended"), moved.where("not ended")
+        done = ended if done is None else done.unionByName(ended)
+        if active.isEmpty():
+            return done.drop("ended")

@@ -131,6 +131,13 @@ def test_replies_are_linked_to_the_quoted_message(spark):
         (0, None, 0, "Hello there"), (1, 0, 1, "Fine"), (2, 1, 2, "Good")]
 
 
+def test_long_threads_lead_to_their_first_message(spark):
+    rows = [(c, t, f"> line {t - 1}\nline {t}" if t else "line 0") for c, size in ((1, 40), (2, 1), (3, 2), (4, 7)) for t in range(size)]
+    found = quoted_replies.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", F.lit("user")))
+    assert sorted((r.conv_id, r.turn, r.thread, r.depth) for r in found.collect()) == [(c, t, 0, t) for c, t, _ in rows]
+    assert quoted_replies.link_replies(found.limit(0)).count() == 0
+
+
 def test_quality_cutoffs_spare_good_documents(spark, docs):
     rows = [(i, (_text(i, 50) if i % 5 else "### ".join(_text(i, 50).split())), "en", int(i % 5 > 0)) for i in range(5000)]
     measured = quality_rules.measure_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int"))
