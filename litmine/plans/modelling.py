@@ -29,7 +29,10 @@ PROB_COLUMNS = {t: f"{t}_prob" for t in S.TARGETS}
 
 
 def _key(spark, folder, *parts):
-    return (id(spark), folder) + parts
+    """Names a remembered result. The files of the tables are part of it, so that results are
+    computed anew once records have been appended or rewritten by Spark."""
+    files = (*tables.study_records(spark, folder).inputFiles(), *tables.grid_factors(spark, folder).inputFiles())
+    return (id(spark), folder, tuple(sorted(files))) + parts
 
 
 def dataset(spark, folder, categorical=tuple(S.CATEGORICAL_FEATURES), k: int = 5,

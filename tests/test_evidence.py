@@ -8,7 +8,8 @@ from litmine import schema as S
 from litmine.operators import design as D
 from litmine.operators import evidence as EV
 from litmine.operators.works import link_works
-from litmine.plans import curation, reports
+from litmine.plans import curation, modelling, reports
+from litmine.sources import tables
 from litmine.sources.harvest_files import land_harvest_files
 from litmine.streaming import intake
 
@@ -108,3 +109,13 @@ def test_intake_goes_on_after_a_restart(spark, tmp_path):
 
     assert arrive("one", dict(pos=1, pmid="1", batch="found"), dict(pos=2, pmid="2", batch="found")) == [("1", 1), ("2", 1)]
     assert arrive("two", dict(pos=2, pmid="2", batch="found"), dict(pos=3, pmid="1", batch="found")) == [("1", 2), ("2", 1)]
+
+
+def test_prepared_rows_follow_appended_records(spark, sf01, tmp_path):
+    records = tables.study_records(spark, sf01)
+    records.where("ord < 300").write.parquet(f"{tmp_path}/study_records.parquet")
+    tables.grid_factors(spark, sf01).write.parquet(f"{tmp_path}/grid_factors.parquet")
+    first = modelling.dataset(spark, str(tmp_path))
+    assert modelling.dataset(spark, str(tmp_path)) is first
+    records.where("ord >= 300").write.mode("append").parquet(f"{tmp_path}/study_records.parquet")
+    assert modelling.dataset(spark, str(tmp_path)).rows.count() > first.rows.count()
