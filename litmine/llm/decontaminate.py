@@ -1,9 +1,10 @@
 """Finds passages of test items in training documents, also edited or paraphrased ones.
 
-Items are cut into segments of up to 64 words. Of every six neighbouring three-word runs of a
-segment, the one that the corpus has least often becomes a *seed*. Where a document has a seed,
-the words around it are aligned with the segment (Smith-Waterman: local alignment with
-mismatches and gaps), and the alignment's score tells how much of the segment is there.
+Items are cut into segments of up to 64 words. Every three-word run of a segment is a *seed*, so
+one run that edits have left intact is enough. Where a document has a seed, the words around it
+are aligned with the segment (Smith-Waterman: local alignment with mismatches and gaps), and the
+alignment's score tells how much of the segment is there. Passages with too few of the segment's
+words to reach the score are not aligned.
 
 Documents are filtered by a table of fixed size before anything is joined, so only passages
 around possible seeds are shuffled, whatever the number of items.
@@ -22,7 +23,7 @@ from litmine.llm.slot_filter import may_contain, slot_filter
 from litmine.llm.words import PUNCTUATION, WHITE_SPACE, Texts, Words, text_chunks, words_of
 from litmine.session import materialize
 
-SEED_WORDS, SEED_SPACING, SEGMENT_WORDS, STRIDE = 3, 6, 64, 32
+SEED_WORDS, SEGMENT_WORDS, STRIDE = 3, 64, 32
 FILTER_BITS = (0, 22)
 MISMATCH, GAP = -0.5, -0.5
 _MIX = np.uint64(0xE7037ED1A0B428DB)
@@ -66,22 +67,8 @@ def item_segments(items: DataFrame, key: str = "item_id", text: str = "text") ->
     return rows.mapInArrow(cut, f"item {kind}, segment int, words array<long>, grams array<long>")
 
 
-def _corpus_counts(docs: DataFrame, text: str, wanted: np.ndarray) -> DataFrame:
-    """How often the corpus has each three-word run that may be wanted."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_chunks(batch.column(text)):
-                grams, _ = _hits(texts, wanted)
-                found, times = np.unique(grams, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["gram", "times"])
-
-    return (docs.select(text).mapInArrow(count, "gram long, times long")
-            .groupBy("gram").agg(F.sum("times").alias("times")))
-
-
-def _hits(texts: Texts, wanted: np.ndarray, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _hits(words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Three-word runs that pass the filter and their places."""
-    words = words or _plain_words(texts)
     if len(words.hashes) < SEED_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams = _seeds(words.hashes)
@@ -103,13 +90,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     document. Null and empty texts, and items under three words, match nothing.
     """
     segments = materialize(item_segments(items, item_key, item_text))
-    grams = segments.select("item", "segment", F.posexplode("grams").alias("at", "gram"))
-    counts = _corpus_counts(docs, text, slot_filter(grams.select("gram"), FILTER_BITS))
-    seeds = (grams.join(counts, "gram", "left")
-             .groupBy("item", "segment", F.floor(F.col("at") / SEED_SPACING).alias("block"))
-             .agg(F.min_by("gram", F.struct(F.coalesce("times", F.lit(0)), "gram")).alias("gram"))
-             .select("gram", "item", "segment"))
-    seeds = materialize(seeds)
+    seeds = segments.select(F.explode("grams").alias("gram"), "item", "segment").distinct()
     wanted = slot_filter(seeds.select("gram"), FILTER_BITS)
     kind, item_kind = dict(docs.dtypes)[key], dict(items.dtypes)[item_key]
 
@@ -117,7 +98,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
         for batch in batches:
             for texts in text_chunks(batch.column("text")):
                 words = _plain_words(texts)
-                found, place = _hits(texts, wanted, words)
+                found, place = _hits(words, wanted)
                 row = np.searchsorted(words.first, place, "right") - 1
                 block = (place - words.first[row]) // STRIDE
                 _, start = np.unique(row << 32 | block, return_index=True)
@@ -133,7 +114,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     near = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInArrow(passages, f"key {kind}, block long, grams array<long>, passage array<long>"))
     meetings = (near.select("key", "block", "passage", F.explode(F.array_distinct("grams")).alias("gram"))
-                .join(seeds, "gram").groupBy("key", "block", "item", "segment")
+                .join(seeds, "gram").groupBy("key", "block", F.xxhash64("passage"), "item", "segment")
                 .agg(F.first("passage").alias("passage"))
                 .join(segments.select("item", "segment", "words").distinct(), ["item", "segment"]))
 
@@ -141,10 +122,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                words = part.column("words").to_pylist()
-                score = align_all(words, part.column("passage").to_pylist())
+                words, around = part.column("words").to_pylist(), part.column("passage").to_pylist()
                 size = np.array([len(w) for w in words])
-                enough = score >= np.maximum(least * size, np.minimum(size, 8))
+                needed = np.maximum(least * size, np.minimum(size, 8))
+                shared = np.array([sum(map(set(a).__contains__, w)) for w, a in zip(words, around)])
+                score = np.zeros(len(words))
+                possible = np.flatnonzero(shared >= needed)  # a score is at most the number of matching words
+                score[possible] = align_all([words[k] for k in possible], [around[k] for k in possible])
+                enough = score >= needed
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), part.column("item"), pa.array(score / size)],
                     names=["key", "item", "score"]).filter(pa.array(enough))

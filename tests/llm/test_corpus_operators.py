@@ -106,6 +106,18 @@ def test_leaks_are_found_after_edits(spark, docs):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_are_found_by_any_intact_run(spark):
+    # Made-up copy: an edit in each stretch of six words leaves only short runs intact.
+    item = _text(78, 40)
+    edited = item.split()
+    for k in (5, 11, 17, 23, 29, 35, 38):
+        edited[k] = f"edit{k}"
+    rows = [(1, " ".join([_text(10, 60), *edited, _text(11, 60)])), (2, _text(12, 200))]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(7, item)], "item_id int, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
+
+
 def test_url_rules_take_the_longest(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block")], "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://a.EXAMPLE.com/en/x?y"), (2, "http://badexample.com/en/"), (3, "http://example.com"),
