@@ -6,11 +6,12 @@ name or a nickname that stands beside the same address again and again and hardl
 Such words are found by information theory:
 
 * every entity's surroundings are gathered over the whole corpus. A word counts as evidence
-  only if it meets the entity in surroundings that differ: their entropy must reach that of
-  three equally frequent ones, which copies of one text do not;
+  only if it meets the entity in at least three surroundings that differ. Copies of a text
+  neither add to them nor take away from them;
 * the share of a word's occurrences that stand beside the entity tells how many bits are still
   missing to know the entity from the word. Under half a bit, the word is removed; up to one
-  bit, it is generalised to a placeholder.
+  bit, it is generalised to a placeholder. Occurrences between the same words count once, so
+  that copies do not weigh here either.
 
 Words are looked up by a filter of fixed size, and only its hits are joined.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litmine.llm.slot_filter import may_contain, slot_filter
-from litmine.llm.words import PUNCTUATION, WHITE_SPACE, text_chunks, words_of
+from litmine.llm.words import PUNCTUATION, WHITE_SPACE, Texts, Words, mix, text_chunks, words_of
 from litmine.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -39,12 +40,14 @@ FORMS = {
 PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]",
                 "generalised": "[TERM]", "removed": ""}
 AROUND = 60
-LEAST_ENTROPY = float(np.log2(3))
+LEAST_SURROUNDINGS = 3
+WINDOW_WORDS, WINDOW_SAMPLE = 8, 64
 MOST_MISSING_BITS, REMOVED_BELOW_BITS = 1.0, 0.5
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _forms = {kind: re.compile(form) for kind, form in FORMS.items()}
 _digit = re.compile("[0-9]")
+_WINDOW = np.uint64(0xA0761D6478BD642F)
 _not_digits = re.compile("[^0-9]")
 
 
@@ -71,61 +74,91 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
             if _accepted(kind, m.group())]
 
 
-def _surroundings(text: str, start: int, end: int) -> str:
-    """Whole words up to sixty characters before and after a span."""
-    before = text[max(0, start - AROUND):start]
-    if start > AROUND and not text[start - AROUND - 1].isspace():
-        before = before.partition(" ")[2]
-    after = text[end:end + AROUND]
-    if end + AROUND < len(text) and not text[end + AROUND].isspace():
-        after = after.rpartition(" ")[0]
-    return before + " " + after
+def _places(texts: Texts, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of some words, and the code points of the row where they start and end."""
+    characters = np.concatenate(([0], np.cumsum((texts.data & 0xC0) != 0x80)))
+    row = np.searchsorted(words.first, at, "right") - 1
+    offset = characters[texts.bounds[row]]
+    return row, characters[words.start[at]] - offset, characters[words.end[at]] - offset
 
 
-def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(term, missing_bits) of the words, as hashes, that reveal a protected entity."""
+def _windows(words: Words, at: np.ndarray) -> np.ndarray:
+    """A hash of each of some words together with the eight words before and after it."""
+    row = np.searchsorted(words.first, at, "right") - 1
+    total = np.zeros(len(at), np.uint64)
+    for k in range(-WINDOW_WORDS, WINDOW_WORDS + 1):
+        inside = (at + k >= words.first[row]) & (at + k < words.first[row + 1])
+        total = total * _WINDOW + np.where(inside, words.hashes[np.where(inside, at + k, at)], np.uint64(0))
+    return mix(total).view(np.int64)
+
+
+def _surroundings(docs: DataFrame, text: str) -> DataFrame:
+    """For each occurrence of an entity, the words up to sixty characters before and after it,
+    and the window of each."""
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entities, near = [], []
-            for value in batch.column(text):
-                value = value.as_py() or ""
-                for _, start, end in entity_spans(value):
-                    entities.append(value[start:end])
-                    near.append(_surroundings(value, start, end))
-            named = words_of(next(text_chunks(pa.array(entities, pa.string()), 1 << 40)), separators=b"") if entities else None
-            for chunk in text_chunks(pa.array(near, pa.string())):
+            values = [value.as_py() or "" for value in batch.column(text)]
+            found = [(value, spans) for value in values if (spans := entity_spans(value))]
+            for chunk in text_chunks(pa.array([value for value, _ in found], pa.string())):
                 words = words_of(chunk, separators=WHITE_SPACE + PUNCTUATION)
-                rows, terms = np.unique(np.stack([words.rows().astype(np.uint64), words.hashes]), axis=1)
-                if not len(rows):
-                    continue
-                rows = rows.astype(np.int64)
-                starts = np.flatnonzero(np.diff(rows, prepend=-1))
-                context = np.repeat(np.minimum.reduceat(terms, starts), np.diff(np.append(starts, len(rows))))
+                everything = np.arange(len(words.hashes))
+                _, starts, ends = _places(chunk, words, everything)
+                windows, terms = _windows(words, everything), words.hashes.view(np.int64)
+                rows = []
+                for r, (value, spans) in enumerate(found[chunk.first:chunk.first + len(chunk)]):
+                    own = slice(words.first[r], words.first[r + 1])
+                    for _, start, end in spans:
+                        first, after = np.searchsorted(starts[own], (start - AROUND, end))
+                        before, last = np.searchsorted(ends[own], (start, end + AROUND), "right")
+                        near = own.start + np.concatenate((np.arange(first, before), np.arange(after, last)))
+                        rows.append((value[start:end].lower(), terms[near], windows[near]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(named.hashes[chunk.first + rows].view(np.int64)),
-                     pa.array(terms.view(np.int64)), pa.array(context.view(np.int64))],
-                    names=["entity", "term", "context"])
-
-    together = (docs.select(text).mapInArrow(observe, "entity long, term long, context long")
-                .groupBy("entity", "term", "context").agg(F.count("*").alias("times"))
-                .groupBy("entity", "term").agg(F.sum("times").alias("together"),
-                                               F.sum(F.col("times") * F.log2("times")).alias("weighted")))
-    entropy = F.log2("together") - F.col("weighted") / F.col("together")
-    likely = materialize(together.where(entropy >= LEAST_ENTROPY - 1e-9))
+                    [pa.array([row[0] for row in rows], pa.string()),
+                     *(pa.array([row[k] for row in rows], pa.list_(pa.int64())) for k in (1, 2))],
+                    names=["entity", "terms", "windows"])
+
+    return (docs.select(text).mapInArrow(observe, "entity string, terms array<long>, windows array<long>")
+            .where(F.size("terms") > 0).withColumn("entity", F.xxhash64("entity")))
+
+
+def _occurrences(docs: DataFrame, text: str, likely: DataFrame, sample: int = 1) -> DataFrame:
+    """(term, times): in how many different windows each likely term stands. With ``sample``,
+    only the windows of about one hash in so many count."""
     wanted = slot_filter(likely.select("term"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(text)):
-                terms = words_of(chunk, separators=WHITE_SPACE + PUNCTUATION).hashes.view(np.int64)
-                terms, times = np.unique(terms[may_contain(wanted, terms)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(times)], names=["term", "times"])
+                words = words_of(chunk, separators=WHITE_SPACE + PUNCTUATION)
+                terms = words.hashes.view(np.int64)
+                at = np.flatnonzero(may_contain(wanted, terms))
+                windows = _windows(words, at)
+                kept = windows % sample == 0
+                yield pa.RecordBatch.from_arrays([pa.array(terms[at[kept]]), pa.array(windows[kept])],
+                                                 names=["term", "window"])
+
+    return (docs.select(text).mapInArrow(observe, "term long, window long").distinct()
+            .groupBy("term").agg(F.count("*").alias("times")))
 
-    everywhere = (docs.select(text).mapInArrow(count, "term long, times long")
-                  .groupBy("term").agg(F.sum("times").alias("everywhere")))
-    missing = F.greatest(F.log2(F.col("everywhere") / F.col("together")), F.lit(0.0))
-    return (likely.join(everywhere, "term").groupBy("term").agg(F.min(missing).alias("missing_bits"))
-            .where(F.col("missing_bits") <= MOST_MISSING_BITS))
+
+def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(term, missing_bits) of the words, as hashes, that reveal a protected entity."""
+    near = materialize(_surroundings(docs, text).withColumn("context", F.array_min("terms")))
+    evident = (near.select("entity", "context", F.explode("terms").alias("term")).distinct()
+               .groupBy("entity", "term").agg(F.count("*").alias("contexts"))
+               .where(F.col("contexts") >= LEAST_SURROUNDINGS).select("entity", "term"))
+    together = (near.select("entity", F.explode(F.arrays_zip("terms", "windows")).alias("t"))
+                .select("entity", F.col("t.terms").alias("term"), F.col("t.windows").alias("window")).distinct()
+                .groupBy("entity", "term").agg(F.count("*").alias("together")))
+    likely = materialize(evident.join(together, ["entity", "term"]).groupBy("term").agg(F.max("together").alias("together")))
+
+    # Common words are left out by a part of their windows: if that is too many, all are.
+    most = F.col("together") * 2 ** MOST_MISSING_BITS
+    part = _occurrences(docs, text, likely, WINDOW_SAMPLE)
+    likely = materialize(likely.join(part, "term", "left").where(F.coalesce("times", F.lit(0)) <= most).drop("times"))
+    missing = F.log2(F.col("times") / F.col("together"))
+    return (likely.join(_occurrences(docs, text, likely), "term").where(F.col("times") <= most)
+            .select("term", missing.alias("missing_bits")))
 
 
 def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,12 +179,9 @@ def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             for chunk in text_chunks(batch.column("text")):
                 words = words_of(chunk, separators=WHITE_SPACE + PUNCTUATION)
                 hits = np.flatnonzero(may_contain(wanted, words.hashes.view(np.int64)))
-                characters = np.concatenate(([0], np.cumsum((chunk.data & 0xC0) != 0x80)))
-                row = np.searchsorted(words.first, hits, "right") - 1
-                offset = characters[chunk.bounds[row]]
-                for r, term, start, end in zip(
-                        (chunk.first + row).tolist(), words.hashes[hits].view(np.int64).tolist(),
-                        (characters[words.start[hits]] - offset).tolist(), (characters[words.end[hits]] - offset).tolist()):
+                row, starts, ends = _places(chunk, words, hits)
+                for r, term, start, end in zip((chunk.first + row).tolist(), words.hashes[hits].view(np.int64).tolist(),
+                                               starts.tolist(), ends.tolist()):
                     if not any(start < e and s < end for _, s, e in spans[r]):
                         possible[r].append({"term": term, "start": start, "end": end})
             yield pa.RecordBatch.from_arrays(

@@ -136,6 +136,14 @@ def test_private_data_is_replaced(spark):
     assert all("zorro" not in redacted[i] and "[EMAIL]" in redacted[i] for i in range(6))
 
 
+def test_copies_do_not_hide_a_revealing_name(spark):
+    # Made-up address and name; one text with both and one with the name alone are copied often.
+    texts = [f"{_text(i, 12)} zorro ab.c@mail.example.org {_text(i + 50, 12)}" for i in range(10)]
+    texts += texts[:1] * 300 + [f"{_text(90, 12)} zorro {_text(91, 12)}"] * 300
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert private_data.redact(frame).where("text like '%zorro%'").count() == 0
+
+
 def test_replies_are_linked_to_the_quoted_message(spark):
     rows = [(1, 0, "Hello there"), (1, 1, "> hello   there\nFine"), (1, 2, ">Fine\n>> Hello there\nGood"), (1, None, None)]
     found = quoted_replies.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", F.lit("user")))
