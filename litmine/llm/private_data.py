@@ -7,7 +7,8 @@ Such words are found by information theory:
 
 * every entity's surroundings are gathered over the whole corpus. A word counts as evidence
   only if it meets the entity in at least three surroundings that differ. Copies of a text
-  neither add to them nor take away from them;
+  neither add to them nor take away from them. Surroundings that share most of their words are
+  near copies and count as one; those that share only a phrase differ;
 * the share of a word's occurrences that stand beside the entity tells how many bits are still
   missing to know the entity from the word. Under half a bit, the word is removed; up to one
   bit, it is generalised to a placeholder. Occurrences between the same words count once, so
@@ -23,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litmine.llm.slot_filter import may_contain, slot_filter
 from litmine.llm.words import PUNCTUATION, WHITE_SPACE, Texts, Words, mix, text_chunks, words_of
+from litmine.operators.components import connected_components
 from litmine.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -41,6 +43,7 @@ PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[P
                 "generalised": "[TERM]", "removed": ""}
 AROUND = 60
 LEAST_SURROUNDINGS = 3
+NEAR_COPY, MARKS = 0.6, 16
 WINDOW_WORDS, WINDOW_SAMPLE = 8, 64
 MOST_MISSING_BITS, REMOVED_BELOW_BITS = 1.0, 0.5
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -121,6 +124,29 @@ def _surroundings(docs: DataFrame, text: str) -> DataFrame:
             .where(F.size("terms") > 0).withColumn("entity", F.xxhash64("entity")))
 
 
+def _different(near: DataFrame) -> DataFrame:
+    """Distinct (entity, terms, context) of surroundings; near copies have the same context.
+
+    Of each surrounding, pairs of smallest hashes are its marks. Near copies agree in some of
+    them, and each is compared with one other surrounding of the entity for each mark.
+    """
+    def smallest(seed: int) -> Column:
+        return F.array_min(F.transform("terms", lambda term: F.xxhash64(term, F.lit(seed))))
+
+    marks = F.array(*(F.xxhash64(F.lit(k), smallest(2 * k), smallest(2 * k + 1)) for k in range(MARKS)))
+    seen = materialize(near.select("entity", F.array_sort(F.array_distinct("terms")).alias("terms")).distinct()
+                       .withColumn("node", F.xxhash64("entity", "terms")))
+    marked = materialize(seen.select("*", F.explode(marks).alias("mark")))
+    first = (marked.groupBy("entity", "mark").agg(F.min(F.struct("node", "terms")).alias("first"), F.count("*").alias("times"))
+             .where("times > 1").drop("times"))
+    shared = F.size(F.array_intersect("terms", "first.terms"))
+    copies = (marked.join(first, ["entity", "mark"]).where(F.col("node") != F.col("first.node"))
+              .where(shared >= NEAR_COPY * (F.size("terms") + F.size("first.terms") - shared))
+              .select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct())
+    return (seen.join(connected_components(copies), "node", "left")
+            .select("entity", "terms", F.coalesce("component", "node").alias("context")))
+
+
 def _occurrences(docs: DataFrame, text: str, likely: DataFrame, sample: int = 1) -> DataFrame:
     """(term, times): in how many different windows each likely term stands. With ``sample``,
     only the windows of about one hash in so many count."""
@@ -143,8 +169,8 @@ def _occurrences(docs: DataFrame, text: str, likely: DataFrame, sample: int = 1)
 
 def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """(term, missing_bits) of the words, as hashes, that reveal a protected entity."""
-    near = materialize(_surroundings(docs, text).withColumn("context", F.array_min("terms")))
-    evident = (near.select("entity", "context", F.explode("terms").alias("term")).distinct()
+    near = materialize(_surroundings(docs, text))
+    evident = (_different(near).select("entity", "context", F.explode("terms").alias("term")).distinct()
                .groupBy("entity", "term").agg(F.count("*").alias("contexts"))
                .where(F.col("contexts") >= LEAST_SURROUNDINGS).select("entity", "term"))
     together = (near.select("entity", F.explode(F.arrays_zip("terms", "windows")).alias("t"))

@@ -144,6 +144,18 @@ def test_copies_do_not_hide_a_revealing_name(spark):
     assert private_data.redact(frame).where("text like '%zorro%'").count() == 0
 
 
+def test_surroundings_differ_despite_a_common_phrase(spark):
+    # Made-up addresses and names. Each name has three texts, which share a phrase; "nearby" has near copies of one text.
+    phrase = "please write soon to"
+    texts = [f"{_text(100 + 3 * n + i, 6)} {phrase} name{n}x n{n}@mail.example.org {_text(400 + 3 * n + i, 5)}"
+             for n in range(40) for i in range(3)]
+    copy = _text(99, 14).split()
+    texts += [" ".join([*copy[:7], "nearby", "near@mail.example.org", *copy[7:7 + i], f"edit{i}", *copy[8 + i:]]) for i in range(5)]
+    redacted = private_data.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert redacted.where("text rlike 'name[0-9]+x'").count() == 0
+    assert redacted.where("text like '%nearby%'").count() == 5
+
+
 def test_replies_are_linked_to_the_quoted_message(spark):
     rows = [(1, 0, "Hello there"), (1, 1, "> hello   there\nFine"), (1, 2, ">Fine\n>> Hello there\nGood"), (1, None, None)]
     found = quoted_replies.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", F.lit("user")))
