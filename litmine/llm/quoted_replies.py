@@ -3,12 +3,13 @@
 Lines that start with ``>`` are quotations; each further ``>`` is a level deeper. A quoted line
 is normalised and hashed, and the hash is looked up among the lines that other messages of the
 conversation wrote themselves. The message that wrote most of the lines which a message quotes
-on the first level is the one it answers. All of it is DataFrame functions.
+on the first level is the one it answers; a line that several messages wrote counts for each of
+them. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmine.session import materialize
@@ -34,9 +35,8 @@ def link_replies(messages: DataFrame, conversation: str = "conv_id", turn: str =
     Returns conversation, ``thread`` (the turn that began it), ``depth`` (replies since then),
     turn, ``reply_to`` (the turn answered, or null), ``quote_levels`` (deepest level quoted), role
     and text (without quoted lines), sorted by the first four. A message answers only earlier
-    turns; of equally good ones, the latest. If a line was written several times, its first
-    writer counts. Repeated rows stay, messages with a null turn begin threads of their own,
-    and a message of nothing but quotations keeps an empty text.
+    turns; of equally good ones, the latest. Repeated rows stay, messages with a null turn begin
+    threads of their own, and a message of nothing but quotations keeps an empty text.
     """
     parsed = messages.select(
         F.col(conversation).alias("conv"), F.col(turn).alias("turn"), F.col(role).alias("role"),
@@ -44,11 +44,7 @@ def link_replies(messages: DataFrame, conversation: str = "conv_id", turn: str =
     lines = (parsed.where("turn is not null").select("conv", "turn", F.explode("lines").alias("line"))
              .where(F.trim("line.said") != "")
              .select("conv", "turn", "line.level", _hash(F.col("line.said")).alias("hash")))
-    writers = lines.where("level = 0").groupBy("conv", "hash").agg(F.min("turn").alias("writer"))
-    answered = (lines.where("level = 1").distinct().join(writers, ["conv", "hash"]).where("writer < turn")
-                .groupBy("conv", "turn", "writer").agg(F.count("*").alias("quoted"))
-                .groupBy("conv", "turn").agg(F.max(F.struct("quoted", "writer"))["writer"].alias("reply_to")))
-    threads = _threads(materialize(answered))
+    threads = _threads(materialize(_answered(lines)))
     own = F.filter("lines", lambda line: line["level"] == 0)
     return (parsed.join(threads, ["conv", "turn"], "left")
             .select(F.col("conv").alias(conversation), F.coalesce("thread", "turn").alias("thread"),
@@ -59,6 +55,36 @@ def link_replies(messages: DataFrame, conversation: str = "conv_id", turn: str =
             .orderBy(conversation, "thread", "depth", turn))
 
 
+def _answered(lines: DataFrame) -> DataFrame:
+    """(conv, turn, reply_to): the earlier turn that wrote most of the lines that a turn quotes.
+
+    Each quoted line is first credited to its latest earlier writer. If one turn gets them all,
+    it is the answer. Otherwise a better one must have one of the quoted lines with the fewest
+    writers, so only those lines' writers are compared, on all quoted lines.
+    """
+    before = Window.partitionBy("conv", "hash").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    said = materialize(
+        lines.where("level < 2").groupBy("conv", "hash", "turn")
+        .agg(F.bool_or(F.col("level") == 0).alias("wrote"), F.bool_or(F.col("level") == 1).alias("quoted"))
+        .withColumn("latest", F.max(F.when(F.col("wrote"), F.col("turn"))).over(before))
+        .withColumn("writers", F.count(F.when(F.col("wrote"), 1)).over(before)))
+    quotes = said.where("quoted and writers > 0").select("conv", "turn", "hash", "latest", "writers")
+    first = materialize(quotes.groupBy("conv", "turn", "latest").agg(F.count("*").alias("lines")).groupBy("conv", "turn")
+                        .agg(F.max(F.struct("lines", "latest")).alias("best"), F.sum("lines").alias("all")))
+    clear = first.where("best.lines = all").select("conv", "turn", F.col("best.latest").alias("reply_to"))
+
+    rarest = Window.partitionBy("conv", "turn").orderBy("writers", "hash")
+    unclear = quotes.join(first.where("best.lines < all"), ["conv", "turn"]).withColumn("place", F.row_number().over(rarest))
+    written = said.where("wrote").select("conv", "hash", F.col("turn").alias("writer"))
+    possible = (unclear.where("place <= all - best.lines + 1").join(written, ["conv", "hash"]).where("writer < turn")
+                .select("conv", "turn", "writer").distinct())
+    compared = (possible.join(unclear.select("conv", "turn", "hash"), ["conv", "turn"])
+                .join(written, ["conv", "writer", "hash"])
+                .groupBy("conv", "turn", "writer").agg(F.count("*").alias("lines"))
+                .groupBy("conv", "turn").agg(F.max(F.struct("lines", "writer"))["writer"].alias("reply_to")))
+    return clear.unionByName(compared)
+
+
 def _threads(answered: DataFrame) -> DataFrame:
     """The first message of each reply's thread and the replies between them.
 

@@ -163,6 +163,15 @@ def test_replies_are_linked_to_the_quoted_message(spark):
         (0, None, 0, "Hello there"), (1, 0, 1, "Fine"), (2, 1, 2, "Good")]
 
 
+def test_repeated_lines_count_for_all_their_writers(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "ok\nthanks\nfirst"), (1, 1, "ok\nthanks\nsecond"), (1, 2, "ok"), (1, 3, "> ok\n> thanks\n> second\nyes"),
+            (2, 0, "a\nb\nc"), (2, 1, "a"), (2, 2, "b"), (2, 3, "> a\n> b\n> c\nyes"), (2, 4, "> a\na"), (2, 5, "> yes\n> a")]
+    found = quoted_replies.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", F.lit("user")))
+    assert {(r.conv_id, r.turn): r.reply_to for r in found.collect() if r.reply_to is not None} == {
+        (1, 3): 1, (2, 3): 0, (2, 4): 1, (2, 5): 4}
+
+
 def test_long_threads_lead_to_their_first_message(spark):
     rows = [(c, t, f"> line {t - 1}\nline {t}" if t else "line 0") for c, size in ((1, 40), (2, 1), (3, 2), (4, 7)) for t in range(size)]
     found = quoted_replies.link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string").withColumn("role", F.lit("user")))
