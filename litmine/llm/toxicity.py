@@ -93,7 +93,7 @@ def _follow_the_leader(examples: list[tuple[np.ndarray, int]], passes: int, alph
     seen = np.zeros(SLOTS + 1, np.int32)
     for slots, _ in examples:
         seen[slots] += 1
-    often = seen >= 3  # a slot seen once or twice cannot leave zero under the L1 penalty
+    often = seen * passes > l1  # each sight moves a slot by at most 1, so others stay at zero under the penalty
     examples = [(np.append(s[often[s]], SLOTS), y) for s, y in examples]
     z, n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)
     penalty = np.full(SLOTS + 1, l1)

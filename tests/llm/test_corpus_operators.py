@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,12 @@ def test_toxicity_learns_a_marking_word(spark):
     assert toxicity.score_toxicity(frame.limit(1).withColumn("text", F.lit(None).cast("string")), weights).first().score < 0.5
 
 
+def test_toxicity_learns_from_two_texts():
+    examples = [(np.array([k % 50], np.int32), 0) for k in range(400)] + [(np.array([77], np.int32), 1)] * 2
+    slots, values = toxicity._follow_the_leader(examples, passes=4)
+    assert values[slots == 77].sum() > 0
+
+
 def test_leaks_are_found_after_edits(spark, docs):
     item = _text(77, 40)
     edited = item.split()
