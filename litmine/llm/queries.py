@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litmine.llm import (byte_bpe, decontaminate, interpolated_lm, ngram_join, private_data,
-                         quality_rules, token_counts, toxicity, url_rules)
+from litmine.llm import (byte_bpe, decontaminate, hash_tree, interpolated_lm, ngram_join, private_data,
+                         quality_rules, ranked_search, shared_passages, token_counts, toxicity, url_rules)
 from litmine.session import materialize
 
 # Host, path and verdict of the rules for the pages table.
@@ -102,3 +102,29 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     cutoffs = quality_rules.learn_cutoffs(measured.join(_table(spark, folder, "labels"), "doc_id"))
     return quality_rules.judge(measured, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the hash tree, and whether it still leads to the root after a
+    fifth of the texts have been put in lower case."""
+    documents = _table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return hash_tree.leaf_hash(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+
+    changed = F.when(_held_out(5), leaf(hash_tree.lower_ascii(F.col("text"))))
+    manifest = hash_tree.build_manifest(documents, leaf(F.col("text")), changed=changed)
+    folded = manifest.withColumn("folded_root", hash_tree.folded_root(F.coalesce("changed", "leaf"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", hash_tree.proof_hash(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_without_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a passage of an earlier one, and a digest of the rest."""
+    found = shared_passages.find_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

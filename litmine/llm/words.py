@@ -44,6 +44,14 @@ def _power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
+def running_hashes(values: np.ndarray) -> np.ndarray:
+    """The polynomial hash of the first 0, 1, 2, … of some 64-bit values."""
+    powers, _ = _power_tables(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=total[1:])
+    return total
+
+
 def byte_class(members: bytes) -> np.ndarray:
     """A table that says for each byte whether it is one of ``members``."""
     table = np.zeros(256, bool)
@@ -71,11 +79,7 @@ class Texts:
 
     def prefix_hashes(self, fold: bool) -> np.ndarray:
         """Running polynomial hash, from which :meth:`span_hashes` takes any span's."""
-        powers, _ = _power_tables(len(self.data) + 1)
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        values = (_FOLDED if fold else _BYTE_VALUES)[self.data]
-        np.cumsum(values * powers[:len(values)], out=total[1:])
-        return total
+        return running_hashes((_FOLDED if fold else _BYTE_VALUES)[self.data])
 
     @staticmethod
     def span_hashes(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
