@@ -25,7 +25,7 @@ from litmine.llm.words import Texts, Words, running_hashes, text_chunks, words_o
 
 WINDOW = 13
 GROUP_BYTES = 8 << 20
-REFERENCE_BYTES = 32 << 20
+REFERENCE_BYTES = 8 << 20
 NO_KEY = np.iinfo(np.int64).max
 
 
@@ -41,28 +41,32 @@ def _unpacked(data: list[bytes]) -> np.ndarray:
 
 
 class _Group:
-    """Words and windows of some documents.
+    """Words and windows of some documents, which come by ascending key.
 
-    ``key`` and ``place`` tell of each window the document and the number of its first word.
-    ``asked`` lists the windows, one of each content, to look up in the reference blocks;
-    ``bounds`` says where those of each block begin.
+    ``row`` and ``place`` tell of each window the document and the number of its first word.
+    ``asked`` lists the windows, the first of each content, to look up in the reference blocks;
+    ``bounds`` says where those of each block begin. Numbers are kept short to save memory.
     """
 
-    def __init__(self, keys: np.ndarray, column: pa.Array, blocks: int):
-        chunks = list(text_chunks(column))
-        words = [words_of(chunk, fold=False) for chunk in chunks]
-        self.sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(w.first) for w in words)])
-        self.chunks, self.words = chunks, words
+    def __init__(self, column: pa.Array, blocks: int):
+        self.chunks, self.words, sizes, hashes = [], [], [], []
+        for chunk in text_chunks(column):
+            words = words_of(chunk, fold=False)
+            self.chunks.append(chunk)
+            self.words.append([a.astype(np.int32) for a in (words.first, words.start, words.end)])
+            sizes.append(np.diff(words.first))
+            hashes.append(self._window_hashes(words))
+        self.sizes = np.concatenate(sizes)
+        self.hashes = np.concatenate(hashes)
+        del hashes, words
         count = np.maximum(self.sizes - WINDOW + 1, 0)
-        self.row = np.repeat(np.arange(len(count)), count)
-        self.key = keys[self.row]
-        self.place = np.arange(len(self.row)) - np.repeat(np.cumsum(count) - count, count)
-        self.hashes = np.concatenate([np.zeros(0, np.uint64), *map(self._window_hashes, words)])
-        # Documents with smaller keys come first, so that the first window of a content is the earliest.
-        _, first, self.content = np.unique(self.hashes, return_index=True, return_inverse=True)
-        self.first = first
-        asked = np.sort(first)
-        block = ((self.hashes[asked] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        self.row = np.repeat(np.arange(len(count), dtype=np.int32), count)
+        self.place = (np.arange(len(self.row)) - np.repeat(np.cumsum(count) - count, count)).astype(np.int32)
+        self.order = np.argsort(self.hashes, kind="stable").astype(np.int32)
+        self.begins = np.ones(len(self.order), bool)
+        np.not_equal(self.hashes[self.order[1:]], self.hashes[self.order[:-1]], out=self.begins[1:])
+        asked = np.sort(self.order[self.begins])
+        block = ((self.hashes[asked] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
         self.asked = asked[np.argsort(block, kind="stable")]
         self.bounds = np.concatenate(([0], np.cumsum(np.bincount(block, minlength=blocks))))
 
@@ -73,6 +77,12 @@ class _Group:
         start = np.arange(count.sum()) + np.repeat(words.first[:-1] - (np.cumsum(count) - count), count)
         return Texts.span_hashes(running_hashes(words.hashes), start, start + WINDOW)
 
+    def contents(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each window's content, and the first window of each content."""
+        content = np.empty(len(self.order), np.int32)
+        content[self.order] = np.cumsum(self.begins) - 1
+        return content, self.order[self.begins]
+
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Some megabytes of documents by ascending key, with a number that another reading repeats."""
@@ -102,14 +112,14 @@ def find_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, documents in _groups(batches):
-            group = _Group(documents.column("key").to_numpy(), documents.column("text"), blocks)
+            keys, group = documents.column("key").to_numpy(), _Group(documents.column("text"), blocks)
             parts = [(b, group.asked[group.bounds[b]:group.bounds[b + 1]])
                      for b in np.flatnonzero(np.diff(group.bounds))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number] * len(parts), pa.int64()), pa.array([b for b, _ in parts], pa.int32()),
                  # The block gives the leading bits away, so seven bytes of a hash are enough.
                  pa.array([group.hashes[a].view(np.uint8).reshape(-1, 8)[:, :7].tobytes() for _, a in parts], pa.binary()),
-                 pa.array([_packed(group.key[a]) for _, a in parts], pa.binary()),
+                 pa.array([_packed(keys[group.row[a]]) for _, a in parts], pa.binary()),
                  pa.array([_packed(group.place[a]) for _, a in parts], pa.binary())],
                 names=["number", "block", "hashes", "keys", "places"])
 
@@ -151,14 +161,15 @@ def find_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     def parse(bundled: pa.Table, answers: pa.Table) -> pa.Table:
         documents = pa.ipc.open_stream(bundled["documents"][0].as_buffer()).read_all().combine_chunks()
         keys = documents["key"].to_numpy()
-        group = _Group(keys, documents["text"].combine_chunks(), blocks)
-        source_key, source_place = group.key[group.first], group.place[group.first]
+        group = _Group(documents["text"].combine_chunks(), blocks)
+        content, first = group.contents()
+        source_key, source_place = keys[group.row[first]], group.place[first]
         for answer in answers.to_pylist():
             asked = group.asked[group.bounds[answer["block"]]:group.bounds[answer["block"] + 1]]
-            content = group.content[asked[_unpacked([answer["found"]])]]
-            source_key[content] = _unpacked([answer["keys"]])
-            source_place[content] = _unpacked([answer["places"]])
-        return _factors(group, keys, source_key[group.content], source_place[group.content])
+            found = content[asked[_unpacked([answer["found"]])]]
+            source_key[found] = _unpacked([answer["keys"]])
+            source_place[found] = _unpacked([answer["places"]])
+        return _factors(group, keys, source_key[content], source_place[content])
 
     asked = rows.mapInArrow(ask, "number long, block int, hashes binary, keys binary, places binary")
     answers = asked.groupBy("block").applyInArrow(
@@ -173,7 +184,7 @@ def find_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 def _factors(group: _Group, keys: np.ndarray, source_key: np.ndarray, source_place: np.ndarray) -> pa.Table:
     """Parses the documents of a group, given the earliest place of every window's content."""
-    known = source_key < group.key
+    known = source_key < keys[group.row]
     goes_on = np.zeros(len(known), bool)
     goes_on[1:] = (known[1:] & known[:-1] & (np.diff(group.row) == 0) & (np.diff(source_key) == 0)
                    & (np.diff(source_place) == 1))
@@ -188,12 +199,12 @@ def _factors(group: _Group, keys: np.ndarray, source_key: np.ndarray, source_pla
     removed = np.cumsum(depth)[:-1] > 0
     total = np.concatenate(([0], np.cumsum(removed)))
     passages = pa.StructArray.from_arrays(
-        [pa.array(a) for a in (group.place[start], size, source_key[start], source_place[start])],
+        [pa.array(a, pa.int64()) for a in (group.place[start], size, source_key[start], source_place[start])],
         names=["start", "words", "source", "source_start"])
     kept, end = [], 0
     for chunk, words in zip(group.chunks, group.words):
-        kept += _joined(chunk, words, ~removed[end:end + len(words.start)])
-        end += len(words.start)
+        kept += _joined(chunk, *words, ~removed[end:end + words[0][-1]])
+        end += words[0][-1]
     return pa.table({
         "key": pa.array(keys), "n_words": pa.array(group.sizes),
         "n_removed": pa.array(total[before + group.sizes] - total[before]),
@@ -202,10 +213,10 @@ def _factors(group: _Group, keys: np.ndarray, source_key: np.ndarray, source_pla
         "kept": pa.array(kept, pa.string())})
 
 
-def _joined(texts: Texts, words: Words, keep: np.ndarray) -> list[str]:
+def _joined(texts: Texts, first: np.ndarray, start: np.ndarray, end: np.ndarray, keep: np.ndarray) -> list[str]:
     """The kept words of each row, joined by single spaces."""
-    start, end = words.start[keep], words.end[keep]
-    first = np.concatenate(([0], np.cumsum(keep)))[words.first]
+    start, end = start[keep], end[keep]
+    first = np.concatenate(([0], np.cumsum(keep)))[first]
     # One byte more for each word: the space after it, or nothing at the end of the texts.
     size = end - start + 1
     bounds = np.concatenate(([0], np.cumsum(size)))
