@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from litmine import schema as S
 from litmine.operators.extract import utrim
-from litmine.operators.ordering import sequence_within
+from litmine.operators.ordering import running_totals, sequence_within
 from litmine.operators.typed import typed_records
+from litmine.session import materialize
 
 MISSING_LEVEL = "_missing_"
+LARGE_PER_FOLD = 20
+NO, YES, BOTH = 0, 1, 2
 
 
 def encode_categories(typed: DataFrame, grid_factors: DataFrame | None,
@@ -95,6 +98,50 @@ def assign_folds(long: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     return seq.withColumn("fold", ((F.col("_s") - 1) % k).cast("int")).drop("_h", "_s")
 
 
+def assign_group_folds(long: DataFrame, group: str = "study_id", k: int = 5, seed: int = 42) -> DataFrame:
+    """Add ``fold`` in 0..k-1 so that all rows of a group are in one fold of each target.
+
+    Folds come out alike in size and in their share of yes. The few groups that hold a
+    noticeable part of a fold are placed first, largest first, each where its classes are
+    scarcest. The others are shuffled and dealt out, those with one class only apart from the
+    rest, so that each fold gets as many rows of a class as it still lacks. A null group counts
+    as one group.
+    """
+    groups = long.groupBy("target", F.col(group).alias("of")).agg(F.count("*").alias("n"), F.sum("label").alias("yes"))
+    groups = materialize(groups)
+    totals = groups.groupBy("target").agg(F.sum("n").alias("rows"), F.sum("yes").alias("rows_yes"))
+    groups = groups.join(F.broadcast(totals), "target").withColumn("large", F.col("n") * (LARGE_PER_FOLD * k) > F.col("rows"))
+    placed, room = [], []
+    # Never more than LARGE_PER_FOLD * k groups of a target are large.
+    large = sorted(groups.where("large").collect(), key=lambda g: (g["target"], -g["n"], str(g["of"])))
+    for total in totals.collect():
+        target, classes = total["target"], (total["rows"] - total["rows_yes"], total["rows_yes"])
+        filled = [[0, 0] for _ in range(k)]
+        for g in (g for g in large if g["target"] == target):
+            added = (g["n"] - g["yes"], g["yes"])
+            fold = min(range(k), key=lambda f: max((filled[f][c] + added[c]) / max(classes[c], 1) for c in (0, 1)))
+            filled[fold] = [a + b for a, b in zip(filled[fold], added)]
+            placed.append((target, g["of"], fold))
+        for kind, wanted in ((NO, (1, 0)), (YES, (0, 1)), (BOTH, (1, 1))):
+            lacking = [sum(w * max(c / k - n, 0.0) for w, c, n in zip(wanted, classes, f)) for f in filled]
+            room.append((target, kind, [sum(lacking[:f + 1]) / max(sum(lacking), 1e-9) for f in range(k - 1)]))
+    spark = long.sparkSession
+    one_class = F.when(F.col("yes") == 0, NO).when(F.col("yes") == F.col("n"), YES).otherwise(BOTH)
+    small = groups.where("not large").select("target", "of", "n", one_class.alias("kind"),
+                                             F.xxhash64("of", F.lit(seed)).alias("shuffled"))
+    lined = running_totals(small, ["target", "kind"], [F.col("shuffled"), F.col("of")], {"end": F.col("n")})
+    sizes = small.groupBy("target", "kind").agg(F.sum("n").alias("all"))
+    shares = spark.createDataFrame(room, "target string, kind int, bounds array<double>").join(sizes, ["target", "kind"])
+    part = (F.col("end") - F.col("n") / 2) / F.col("all")
+    dealt = lined.join(F.broadcast(shares), ["target", "kind"]).select(
+        "target", "of", F.size(F.filter("bounds", lambda b: b <= part)).alias("fold"))
+    placed = spark.createDataFrame(placed, f"target string, of {long.schema[group].dataType.simpleString()}, fold int")
+    folds = materialize(dealt.unionByName(placed))
+    folds = folds.withColumnRenamed("target", "its_target")
+    same = (F.col("target") == F.col("its_target")) & F.col(group).eqNullSafe(F.col("of"))
+    return long.drop("fold").join(folds, same).drop("its_target", "of")
+
+
 def typed_for_models(raw: DataFrame) -> DataFrame:
     return typed_records(raw)
 

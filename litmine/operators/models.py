@@ -1,7 +1,8 @@
 """Outcome models: cross-validated comparison of classifier families, selection and scoring.
 
-Folds, medians and metrics are DataFrame jobs; every fit is an MLlib fit, so no training
-set is collected to the driver. Fold fits run concurrently as independent Spark jobs.
+Folds, medians and metrics are DataFrame jobs. All tree families are fitted together for all
+outcomes and folds (:mod:`litmine.operators.ensembles`), nearest neighbours are one search; the
+other families are MLlib fits that run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
@@ -11,48 +12,67 @@ import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
-                                       LogisticRegression, RandomForestClassifier)
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from litmine import schema as S
+from litmine.operators import ensembles as EN
 from litmine.operators import features as FE
+from litmine.operators import neighbours as NB
+from litmine.operators.binned_trees import AdaBoost, Binning, Boosting, ExtraTrees, RandomForest
 from litmine.operators.ordering import running_totals
 from litmine.operators.typed import typed_records
 from litmine.session import materialize
 
 log = logging.getLogger(__name__)
 
-TREE_FAMILIES = ("random_forest", "gradient_boosting", "decision_tree", "adaboost")
-FIT_COST_ORDER = ("adaboost", "gradient_boosting", "svm", "random_forest", "logistic_regression",
-                  "decision_tree")
+TREE_FAMILIES = ("random_forest", "extra_trees", "gradient_boosting", "second_order_boosting", "leafwise_boosting",
+                 "decision_tree", "adaboost")
+FIT_COST_ORDER = ("svm", "logistic_regression")
 DEFAULT_FAMILIES = ("random_forest", "gradient_boosting", "logistic_regression", "decision_tree")
+ROWS_PER_TASK = 50_000
+ENSEMBLES = ("extra_trees", "gradient_boosting", "second_order_boosting", "leafwise_boosting")
+ALL_KINDS = ("random_forest", "extra_trees", "gradient_boosting", "logistic_regression", "svm", "nearest_neighbours",
+             "decision_tree", "adaboost")
 
 
 @dataclass(frozen=True)
 class Preset:
     """Hyper-parameters of the model families."""
     forest_trees: int = 200
-    forest_depth: int = 12
-    forest_subset: str = "sqrt"
-    forest_min_rows: int = 1
+    forest_depth: int = 10
+    forest_leaf_rows: int = 40
     boost_trees: int = 100
     boost_depth: int = 4
-    boost_rate: float = 0.1
-    tree_depth: int = 6
+    boost_rate: float = 0.05
+    boost_penalty: float = 50.0
+    newton_trees: int = 150
+    newton_rate: float = 0.1
+    newton_penalty: float = 100.0
+    leafwise_depth: int = 5
+    leafwise_leaves: int = 31
+    extra_trees: int = 200
+    extra_depth: int = 8
+    min_leaf_rows: int = 20
+    tree_depth: int = 4
+    tree_leaf_rows: int = 50
+    tree_shrinkage: float = 1000.0
+    neighbours: int = 7
     logistic_iter: int = 1000
     logistic_reg: float = 0.01
     svm_features: int = 200
-    svm_gamma: float | None = None
-    svm_reg: float = 0.01
+    svm_gamma: float = 0.01
+    svm_reg: float = 0.1
+    svm_iter: int = 30
     platt_reg: float = 0.1
     adaboost_rounds: int = 100
     seed: int = 42
@@ -69,6 +89,10 @@ class Dataset:
     k: int
     failures: list[tuple[str, str, str]] = field(default_factory=list)
 
+    @cached_property
+    def binning(self) -> Binning:
+        return Binning.learn(self.rows, self.code_cols, self.numeric, [self.vocab_sizes.get(c, 1) for c in self.categorical])
+
     @property
     def code_cols(self) -> list[str]:
         return [c + "_code" for c in self.categorical]
@@ -113,9 +137,16 @@ def _nominal(col: str, n: int) -> Column:
         col, metadata={"ml_attr": {"type": "nominal", "num_vals": n, "name": col}})
 
 
+def _rank(number: str, edges: np.ndarray) -> Column:
+    """The share of a feature's known values that are smaller, from 0 to 1."""
+    smaller = F.filter(F.array(*[F.lit(float(e)) for e in edges]), lambda e: e < F.col(number).cast("double"))
+    return F.size(smaller) / F.lit(float(max(len(edges), 1)))
+
+
 def _with_weights(train: DataFrame) -> DataFrame:
     counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     n = sum(counts.values())
+    train = train.coalesce(n // ROWS_PER_TASK + 1)  # each of many passes is a job; small ones need one task
     w_yes = n / (2.0 * counts.get(1, 1))
     w_no = n / (2.0 * counts.get(0, 1))
     return train.withColumn("w", F.when(F.col("label") == 1, w_yes).otherwise(w_no))
@@ -148,41 +179,54 @@ class FittedModel:
         return self.stages(df)
 
 
+def binned_learners(families, binning: Binning, preset: Preset) -> dict:
+    """For each family, what makes a new learner and whether classes are balanced by weight."""
+    nominal, p = binning.nominal, preset
+    known = {
+        "gradient_boosting": (lambda: Boosting(
+            nominal, p.boost_trees, p.boost_depth, p.boost_rate, penalty=p.boost_penalty, least_rows=p.min_leaf_rows), False),
+        "second_order_boosting": (lambda: Boosting(
+            nominal, p.newton_trees, p.boost_depth, p.newton_rate, second_order=True, penalty=p.newton_penalty,
+            least_weight=1.0), False),
+        "leafwise_boosting": (lambda: Boosting(
+            nominal, p.newton_trees, p.leafwise_depth, p.newton_rate, second_order=True, penalty=p.newton_penalty,
+            leaves=p.leafwise_leaves, least_rows=p.min_leaf_rows), True),
+        "random_forest": (lambda: RandomForest(
+            nominal, binning.tops, p.forest_trees, p.forest_depth, p.forest_leaf_rows, p.seed), True),
+        "extra_trees": (lambda: ExtraTrees(
+            nominal, binning.tops, p.extra_trees, p.extra_depth, p.min_leaf_rows, p.seed), True),
+        "decision_tree": (lambda: Boosting(
+            nominal, 1, p.tree_depth, 1.0, least_rows=p.tree_leaf_rows, shrinkage=p.tree_shrinkage), True),
+        "adaboost": (lambda: AdaBoost(nominal, p.adaboost_rounds), True),
+    }
+    return {family: known[family] for family in families}
+
+
+def _fit_binned(family: str, train: DataFrame, ds: Dataset, preset: Preset) -> FittedModel:
+    medians = train.groupBy("target").agg(F.lit(-1).alias("mfold"), *(F.median(n).alias(f"_med_{n}") for n in ds.numeric))
+    fits = EN.plan_fits(train, medians, ds.binning, [-1], binned_learners([family], ds.binning, preset))
+    fit = EN.fit_all(EN.bin_rows(train, ds.binning), fits)[0]
+    if fit.error:
+        raise RuntimeError(fit.error)
+    model = FittedModel(family, lambda df: df.withColumn("p_yes", EN.probability(fit, ds.binning)), ds.categorical + ds.numeric)
+    total = fit.learner.importances.sum()
+    model.importances = list(fit.learner.importances / total if total > 0 else fit.learner.importances)
+    return model
+
+
 def fit_family(family: str, train: DataFrame, ds: Dataset, preset: Preset) -> FittedModel:
     """Fit one family on imputed training rows (columns: codes, numerics, label)."""
+    if family in TREE_FAMILIES:
+        return _fit_binned(family, train, ds, preset)
     codes, nums = ds.code_cols, ds.numeric
     names = ds.categorical + nums
-    max_bins = max([32] + [ds.vocab_sizes.get(c, 2) for c in ds.categorical])
-    train = _with_weights(train)
-    base = train.select(*[_nominal(c + "_code", ds.vocab_sizes.get(c, 2)) for c in ds.categorical],
-                        *[F.col(n).cast("double") for n in nums],
-                        F.col("label").cast("double").alias("label"), "w")
-
-    def tree_input(df):
-        return df.select(*[_nominal(c + "_code", ds.vocab_sizes.get(c, 2)) for c in ds.categorical],
-                         *[F.col(n).cast("double") for n in nums], *[
-                             c for c in df.columns if c not in codes + nums])
-    assembler = VectorAssembler(inputCols=codes + nums, outputCol="features", handleInvalid="keep")
-    if family in ("random_forest", "gradient_boosting", "decision_tree"):
-        if family == "random_forest":
-            est = RandomForestClassifier(numTrees=preset.forest_trees, maxDepth=preset.forest_depth,
-                                         bootstrap=False, featureSubsetStrategy=preset.forest_subset,
-                                         minInstancesPerNode=preset.forest_min_rows,
-                                         maxBins=max_bins, weightCol="w", seed=preset.seed)
-        elif family == "gradient_boosting":
-            est = GBTClassifier(maxIter=preset.boost_trees, maxDepth=preset.boost_depth,
-                                stepSize=preset.boost_rate, maxBins=max_bins, seed=preset.seed)
-        else:
-            est = DecisionTreeClassifier(maxDepth=preset.tree_depth, maxBins=max_bins,
-                                         weightCol="w", seed=preset.seed)
-        model = Pipeline(stages=[assembler, est]).fit(base)
+    # Sizes and doses span several powers of ten, so numbers enter by their rank.
+    features = [*[_nominal(c + "_code", ds.vocab_sizes.get(c, 2)) for c in ds.categorical],
+                *[_rank(n, ds.binning.edges[n]).alias(n) for n in nums]]
+    base = _with_weights(train).select(*features, F.col("label").cast("double").alias("label"), "w")
 
-        def score(df):
-            return model.transform(tree_input(df)).withColumn(
-                "p_yes", vector_to_array("probability")[1])
-        fm = FittedModel(family, score, names)
-        fm.importances = list(model.stages[-1].featureImportances.toArray())
-        return fm
+    def ranked(df):
+        return df.select(*features, *[c for c in df.columns if c not in codes + nums])
     onehot = OneHotEncoder(inputCols=codes, outputCols=[c + "_oh" for c in codes], dropLast=False,
                            handleInvalid="keep")
     assembler_oh = VectorAssembler(inputCols=[c + "_oh" for c in codes] + nums,
@@ -193,22 +237,19 @@ def fit_family(family: str, train: DataFrame, ds: Dataset, preset: Preset) -> Fi
         model = Pipeline(stages=[onehot, assembler_oh, est]).fit(base)
 
         def score(df):
-            return model.transform(tree_input(df)).withColumn(
+            return model.transform(ranked(df)).withColumn(
                 "p_yes", vector_to_array("probability")[1])
         return FittedModel(family, score, names)
     if family == "svm":
-        prep = Pipeline(stages=[onehot, assembler_oh,
-                                StandardScaler(inputCol="features", outputCol="scaled",
-                                               withMean=True, withStd=True)]).fit(base)
-        dim = len(prep.transform(base.limit(1)).first()["scaled"])
-        gamma = preset.svm_gamma or 1.0 / max(dim, 1)
-        rff = _rff_udf(dim, preset.svm_features, gamma, preset.seed)
+        prep = Pipeline(stages=[onehot, assembler_oh]).fit(base)
+        dim = len(prep.transform(base.limit(1)).first()["features"])
+        rff = _rff_udf(dim, preset.svm_features, preset.svm_gamma, preset.seed)
 
         def lift(df):
-            t = prep.transform(tree_input(df))
-            return t.withColumn("rff", array_to_vector(rff(vector_to_array("scaled"))))
+            t = prep.transform(ranked(df))
+            return t.withColumn("rff", array_to_vector(rff(vector_to_array("features"))))
         lifted = lift(base)
-        svm = LinearSVC(featuresCol="rff", regParam=preset.svm_reg, weightCol="w").fit(lifted)
+        svm = LinearSVC(featuresCol="rff", regParam=preset.svm_reg, maxIter=preset.svm_iter, weightCol="w").fit(lifted)
         margin = svm.transform(lifted).withColumn(
             "margin", array_to_vector(F.array(vector_to_array("rawPrediction")[1])))
         platt = LogisticRegression(featuresCol="margin", regParam=preset.platt_reg).fit(
@@ -220,56 +261,9 @@ def fit_family(family: str, train: DataFrame, ds: Dataset, preset: Preset) -> Fi
             return platt.transform(m.drop("probability", "prediction", "rawPrediction")) \
                 .withColumn("p_yes", vector_to_array("probability")[1])
         return FittedModel(family, score, names)
-    if family == "adaboost":
-        return _fit_adaboost(base, ds, preset, tree_input)
     raise ValueError(f"unknown model family {family!r}")
 
 
-def _fit_adaboost(base: DataFrame, ds: Dataset, preset: Preset, tree_input) -> FittedModel:
-    """Discrete AdaBoost of depth-1 trees, each fitted with MLlib on reweighted rows."""
-    codes, nums = ds.code_cols, ds.numeric
-    max_bins = max([32] + [ds.vocab_sizes.get(c, 2) for c in ds.categorical])
-    assembler = VectorAssembler(inputCols=codes + nums, outputCol="features", handleInvalid="keep")
-    data = materialize(assembler.transform(base).select(
-        "features", "label", "w", F.col("w").alias("aw")))
-    stumps, alphas = [], []
-    for r in range(preset.adaboost_rounds):
-        stump = DecisionTreeClassifier(maxDepth=1, maxBins=max_bins, weightCol="aw",
-                                       seed=preset.seed + r).fit(data)
-        pred = stump.transform(data).withColumn("miss", (F.col("prediction") != F.col("label"))
-                                                .cast("double"))
-        agg = pred.agg(F.sum(F.col("aw") * F.col("miss")).alias("e"), F.sum("aw").alias("t")).first()
-        err = min(max((agg["e"] or 0.0) / (agg["t"] or 1.0), 1e-10), 1 - 1e-10)
-        if err >= 0.5:
-            break
-        alpha = 0.5 * math.log((1 - err) / err)
-        stumps.append(stump)
-        alphas.append(alpha)
-        data = pred.select("features", "label", "w",
-                           (F.col("aw") * F.exp(F.lit(alpha) * (2 * F.col("miss") - 1))).alias("aw"))
-        if (r + 1) % 10 == 0:
-            data = materialize(data)
-    total = sum(alphas) or 1.0
-
-    def score(df):
-        t = assembler.transform(tree_input(df))
-        s = F.lit(0.0)
-        cols = []
-        for i, (st, a) in enumerate(zip(stumps, alphas)):
-            t = st.setPredictionCol(f"_h{i}").setRawPredictionCol(f"_r{i}") \
-                .setProbabilityCol(f"_p{i}").transform(t)
-            cols.append(f"_h{i}")
-            s = s + F.lit(a) * (2 * F.col(f"_h{i}") - 1)
-        return t.withColumn("p_yes", (F.lit(1.0) + s / F.lit(total)) / 2.0).drop(
-            *cols, *[f"_r{i}" for i in range(len(stumps))], *[f"_p{i}" for i in range(len(stumps))])
-    fm = FittedModel("adaboost", score, ds.categorical + nums)
-    imp = np.zeros(len(codes) + len(nums))
-    for st, a in zip(stumps, alphas):
-        imp += a * st.featureImportances.toArray()
-    fm.importances = list(imp / imp.sum()) if imp.sum() > 0 else list(imp)
-    return fm
-
-
 def _rows_for(ds: Dataset, medians: DataFrame, target: str, mfold: int, test: bool,
               fold: int | None = None) -> DataFrame:
     sel = ds.rows.filter(F.col("target") == target)
@@ -287,9 +281,13 @@ def cross_validate(ds: Dataset, families=DEFAULT_FAMILIES, preset: Preset | None
     preset = preset or Preset()
     medians = materialize(fold_medians(ds.rows, ds.numeric, ds.k))
     targets = [r["target"] for r in ds.rows.select("target").distinct().orderBy("target").collect()]
-    jobs = [(t, fam, f) for t in targets for fam in families for f in range(ds.k)]
+    together = [_binned_predictions(ds, medians, [f for f in families if f in TREE_FAMILIES], preset)]
+    if "nearest_neighbours" in families:
+        together.append(_neighbour_predictions(ds, medians, preset))
+    jobs = [(t, fam, f) for t in targets for fam in families for f in range(ds.k)
+            if fam in FIT_COST_ORDER]
     # Longest fits first, so the pool does not end on a tail of slow ones.
-    jobs.sort(key=lambda j: FIT_COST_ORDER.index(j[1]) if j[1] in FIT_COST_ORDER else 99)
+    jobs.sort(key=lambda j: FIT_COST_ORDER.index(j[1]))
 
     def run(job):
         t, fam, f = job
@@ -313,14 +311,46 @@ def cross_validate(ds: Dataset, families=DEFAULT_FAMILIES, preset: Preset | None
         results = list(pool.map(run, jobs))
     failed = {(t, fam) for t, fam, _ in ds.failures}
     parts = [r for job, r in zip(jobs, results) if r is not None and (job[0], job[1]) not in failed]
-    spark = ds.rows.sparkSession
-    schema = "target string, model string, fold int, ord long, label int, probability double"
-    out = spark.createDataFrame([], schema)
-    for p in parts:
+    out = together[0]
+    for p in together[1:] + parts:
         out = out.unionByName(p)
     return out
 
 
+def _binned_predictions(ds: Dataset, medians: DataFrame, families, preset: Preset) -> DataFrame:
+    """Out-of-fold predictions of the families that are fitted together."""
+    if not families:
+        return ds.rows.sparkSession.createDataFrame(
+            [], "target string, model string, fold int, ord long, label int, probability double")
+    blocks = materialize(EN.bin_rows(ds.rows, ds.binning))
+    fits = EN.fit_all(blocks, EN.plan_fits(ds.rows, medians, ds.binning, list(range(ds.k)),
+                                           binned_learners(families, ds.binning, preset)))
+    for fit in fits:
+        if fit.error:
+            log.warning("model %s failed on %s fold %d: %s", fit.family, fit.target, fit.fold, fit.error)
+            ds.failures.append((fit.target, fit.family, fit.error))
+    failed = {(target, family) for target, family, _ in ds.failures}
+    return materialize(EN.predict_held_out(blocks, [f for f in fits if (f.target, f.family) not in failed]))
+
+
+def _neighbour_predictions(ds: Dataset, medians: DataFrame, preset: Preset) -> DataFrame:
+    """Share of yes among each record's nearest neighbours outside of its own fold."""
+    features = ds.code_cols + ds.numeric
+    folds = F.array_compact(F.array(*[F.when(F.col("fold") != f, F.lit(f)) for f in range(ds.k)]))
+
+    def filled(rows: DataFrame) -> DataFrame:
+        rows = rows.join(medians, ["target", "mfold"])
+        return rows.select(
+            F.concat_ws("/", "target", "mfold").alias("target"), "ord", "label", *[F.col(c).cast("double").alias(c) for c in ds.code_cols],
+            *[F.coalesce(F.col(n).cast("double"), F.col(f"_med_{n}"), F.lit(0.0)).alias(n) for n in ds.numeric])
+
+    train = filled(ds.rows.withColumn("mfold", F.explode(folds)))
+    votes = NB.knn_votes(train, filled(ds.rows.withColumn("mfold", F.col("fold"))), features, k=preset.neighbours)
+    votes = votes.select(F.substring_index("target", "/", 1).alias("target"), "ord", "p_yes")
+    return materialize(ds.rows.select("target", "fold", "ord", "label").join(votes.where("p_yes is not null"), ["target", "ord"]).select(
+        "target", F.lit("nearest_neighbours").alias("model"), "fold", "ord", "label", F.col("p_yes").alias("probability")))
+
+
 def binary_metrics(pred: DataFrame, by=("target", "model", "fold"),
                    threshold: float = 0.5) -> DataFrame:
     """Per-fold accuracy, rank-sum ROC AUC (average ranks for ties) and positive-class F1,

@@ -7,6 +7,7 @@ already computed, and reuses them across jobs.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,6 +153,44 @@ def adaboost_quality(spark, folder):
     return _family_quality(spark, folder, "adaboost")
 
 
+def study_dataset(spark, folder) -> M.Dataset:
+    """The labelled rows with folds that keep all records of a study together."""
+    key = _key(spark, folder, "by study")
+    if key not in _MEMO:
+        ds = dataset(spark, folder)
+        _MEMO[key] = dataclasses.replace(ds, rows=materialize(FE.assign_group_folds(ds.rows, k=ds.k)), failures=[])
+    return _MEMO[key]
+
+
+def model_comparison_by_study(spark, folder, out_path: str | None = None) -> DataFrame:
+    """How well every model family predicts the outcomes of studies it has never seen.
+
+    The comparison is also written as JSON. A family that fails is logged and left out."""
+    ds = study_dataset(spark, folder)
+    metrics = M.binary_metrics(M.cross_validate(ds, M.ALL_KINDS)).where("fold is null")
+    counts = ds.rows.groupBy("target").agg(F.count("*").alias("n_labelled"), F.countDistinct("study_id").alias("n_studies"))
+    result = materialize(metrics.join(counts, "target").select(
+        "target", "model", "n_labelled", "n_studies", "accuracy", "auc", "f1"))
+    M.write_json(result, out_path or scratch_path(spark, "comparison-by-study"))
+    return result
+
+
+def honest_probabilities(spark, folder) -> DataFrame:
+    """A probability of every outcome for each labelled record, by a model that knows nothing of its study.
+
+    Boosting with the unweighted logistic loss and strongly damped leaves gives shares that can be
+    taken at their word, so no second model has to adjust them."""
+    pred = M.cross_validate(study_dataset(spark, folder), ("gradient_boosting",), M.Preset(boost_rate=0.03, boost_penalty=100.0))
+    return pred.select("target", "ord", (F.col("label") == 1).alias("actual"), F.col("probability").alias("p_yes"))
+
+
+def ensemble_comparison(spark, folder) -> DataFrame:
+    """Extra trees and the three kinds of boosting, side by side. A model that fails is logged and left out."""
+    ds = dataset(spark, folder)
+    return M.leaderboard(ds, out_of_fold(spark, folder, families=M.ENSEMBLES)).select(
+        "target", "model", "n_labelled", "accuracy", "auc", "f1")
+
+
 def _fitted(spark, folder, categorical=tuple(S.CATEGORICAL_FEATURES), rows=None):
     """The selected family of each target refitted on all labelled rows (or ``rows``).
 
