@@ -40,13 +40,17 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    """Numbers below 2**32 as bytes, in any order; larger ones count as the largest."""
-    return np.minimum(counts, 2**32 - 1).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers from 0 as bytes, in any order: first their width, then as many bytes for each."""
+    width = 4 if len(counts) == 0 or counts.max() < 2**32 else 8
+    return bytes([width]) + counts.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
 def unpack_counts(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4")[:, 0].astype(np.int64)
+    if not len(data):
+        return np.zeros(0, np.int64)
+    width = memoryview(data)[0]
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(f"<u{width}")[:, 0].astype(np.int64)
 
 
 def numbered_chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[int, pa.RecordBatch, Texts]]:

@@ -48,7 +48,11 @@ WINDOW_WORDS, WINDOW_SAMPLE = 8, 64
 MOST_MISSING_BITS, REMOVED_BELOW_BITS = 1.0, 0.5
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
-_forms = {kind: re.compile(form) for kind, form in FORMS.items()}
+# A run of digits, or of an address's first part, that leads to no match from its start leads to
+# none from its middle either. So matches begin only where a run does, which keeps long runs fast.
+_forms = {kind: re.compile(form) for kind, form in FORMS.items()} | {"ip": re.compile("(?<![0-9])" + FORMS["ip"].replace("+", "++", 1))}
+_address = re.compile(FORMS["email"].replace("+@", "++@"))
+_new_address = re.compile("(?<![A-Za-z0-9._%+-])" + _address.pattern)
 _digit = re.compile("[0-9]")
 _WINDOW = np.uint64(0xA0761D6478BD642F)
 _not_digits = re.compile("[^0-9]")
@@ -69,11 +73,22 @@ def _accepted(kind: str, found: str) -> bool:
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def _matches(kind: str, text: str) -> Iterator[re.Match]:
+    if kind != "email":
+        yield from _forms[kind].finditer(text)
+        return
+    end = 0
+    # The rest of a run can begin an address right after the one before.
+    while found := _address.match(text, end) or _new_address.search(text, end):
+        yield found
+        end = found.end()
+
+
 def entity_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all protected entities in code points, by kind and then start."""
     numbers = _digit.search(text) is not None
     looked_for = (kind for kind, needed in zip(KINDS, ("@" in text, numbers, numbers, numbers and "+" in text)) if needed)
-    return [(kind, m.start(), m.end()) for kind in looked_for for m in _forms[kind].finditer(text)
+    return [(kind, m.start(), m.end()) for kind in looked_for for m in _matches(kind, text)
             if _accepted(kind, m.group())]
 
 
