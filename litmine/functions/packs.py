@@ -90,7 +90,7 @@ REFINED_MATERIAL_RULES = [
     ("CaP", "inorganic_ceramic", named("calcium phosphate*", "cap nano*")),
 ]
 # Materials that the refinement may replace.
-REFINABLE_MATERIALS = ("NP_unspecified", "not_mentioned")
+REFINABLE_MATERIALS = ("NP_unspecified",)  # beside missing ones
 
 # --- Size in nm: a stated size first, then a particle's, then any; valid 0.5 .. 10,000 ---
 _NUM = r"(?<![\d.,])(\d+(?:\.\d+)?)"

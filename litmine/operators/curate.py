@@ -250,17 +250,28 @@ def _with_trimmed_pmid(rows: DataFrame) -> DataFrame:
 def append_records(records: DataFrame, new_rows: DataFrame) -> DataFrame:
     """UNION ALL in the table's column order; new rows get ords above the table's
     maximum, in ``pos`` order."""
+    return as_raw_records(records).unionByName(numbered_records(records, new_rows))
+
+
+def numbered_records(records: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """New rows in the table's layout, with ords above its maximum in ``pos`` order."""
     max_ord = records.agg(F.coalesce(F.max("ord"), F.lit(-1)).alias("m")).scalar()
     numbered = sequence_within(new_rows, [], [F.col("pos").asc()], out="_n")
     numbered = numbered.withColumn("ord", max_ord + F.col("_n"))
-    return as_raw_records(records).unionByName(as_raw_records(numbered))
+    return as_raw_records(numbered)
+
+
+def left_join_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join in which rows without a key, however many, don't meet in one task."""
+    known = rows.where(F.col(key).isNotNull()).join(table, key, "left")
+    return known.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def refine_materials(rows: DataFrame, papers: DataFrame) -> DataFrame:
     """Apply the further material rules to rows left unspecified or missing, from the
     paper's own text (joined on ``pos``)."""
     text = X.with_paper_text(papers.select("pos", "title", "abstract")).select("pos", "text")
-    df = rows.join(text, "pos", "left")
+    df = left_join_known(rows, text, "pos")
     mat = X.refine_material(F.coalesce(F.col("text"), F.lit("")), F.col("core_material"),
                             F.col("material_class"))
     return (df.withColumn("_m", mat)
@@ -286,14 +297,19 @@ def harvest_new_records(papers: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def clean_merge_records(papers: DataFrame, records: DataFrame) -> DataFrame:
-    """Drop incidental mentions, refine unspecified materials, allocate free study ids
-    from each base and append the rest to the table."""
+    """The table with the records of :func:`clean_new_records` appended."""
+    return append_records(records, clean_new_records(papers, records))
+
+
+def clean_new_records(papers: DataFrame, records: DataFrame) -> DataFrame:
+    """Records of papers new to the table: incidental mentions dropped, unspecified
+    materials refined and free study ids allocated from each base."""
     cand = new_paper_candidates(papers, records)
     # Extracted once and written: id allocation and the append both read these rows.
     rows = materialize(refine_materials(X.extract_records(cand), cand))
     ids = allocate_ids(rows.select("pos", "study_id"), used_study_ids(records))
     rows = rows.drop("study_id").join(ids.select("pos", "study_id"), "pos")
-    return append_records(records, _with_trimmed_pmid(rows))
+    return _with_trimmed_pmid(rows)
 
 
 def append_paper_batch(papers: DataFrame, records: DataFrame,

@@ -118,9 +118,7 @@ def _key(c: Column, numeric: bool) -> Column:
 
 def record_factors(raw: DataFrame) -> DataFrame:
     """Typed records with the gestational day, for the scorer and the rate tables."""
-    typed = typed_records(raw)
-    return typed.join(raw.select("ord", gestational_day(F.col("gestational_stage")).alias("gd")),
-                      "ord")
+    return typed_records(raw, gd=gestational_day(F.col("gestational_stage")))
 
 
 def design_keys(designs: DataFrame, factors=S.DESIGN_FACTORS) -> DataFrame:
@@ -169,7 +167,8 @@ def closed_form_score(designs: DataFrame, raw: DataFrame, factors=S.DESIGN_FACTO
     A design's probability for a target is floor(mean of its factor-level rates) / 10,000,
     where a level no record has counts as 5,000 basis points.
     """
-    rates = level_rates(raw, designs, factors, wanted)
+    # Used once for each factor; without a written copy the records would be counted as often.
+    rates = materialize(level_rates(raw, designs, factors, wanted))
     df = designs
     for f in factors:
         r = rates.filter(F.col("factor") == f).select(
@@ -328,8 +327,10 @@ def design_key(coating: Column, ligand: Column, payload: Column, charge: Column,
 
 
 def percent(p: Column) -> Column:
-    """Probability to an integer percentage, rounding half to even."""
-    return F.bround(F.round(p * 10000.0, 0).cast("decimal(9,0)") / 100, 0).cast("int")
+    """Probability to an integer percentage, rounding half to even.
+
+    Nine decimals remain before rounding, which removes no more than floating-point noise."""
+    return F.bround((p * 100.0).cast("decimal(13,9)"), 0).cast("int")
 
 
 def prediction_lookup(scored: DataFrame) -> DataFrame:

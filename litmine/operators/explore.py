@@ -112,8 +112,7 @@ def _rate(flag: Column) -> Column:
 
 def rates_by_day(raw: DataFrame, min_n: int = 3, strict_n: int = 3,
                  strict_day: float = 10.0) -> DataFrame:
-    typed = typed_records(raw).join(
-        raw.select("ord", gestational_day(F.col("gestational_stage")).alias("gd")), "ord")
+    typed = typed_records(raw, gd=gestational_day(F.col("gestational_stage")))
     per = (typed.filter(F.col("gd").isNotNull()).groupBy("gd").agg(
         F.count("translocation_detected").alias("n_trans"),
         _rate(F.col("translocation_detected")).alias("trans_rate"),
@@ -130,8 +129,7 @@ STAGE_BANDS = [("12-13", 12.0, 14.0), ("14-15", 14.0, 15.5), ("15.5-17", 15.5, 1
 
 
 def rates_by_stage_band(raw: DataFrame) -> DataFrame:
-    typed = typed_records(raw).join(
-        raw.select("ord", gestational_day(F.col("gestational_stage")).alias("gd")), "ord")
+    typed = typed_records(raw, gd=gestational_day(F.col("gestational_stage")))
     band = None
     for name, lo, hi in STAGE_BANDS:
         cond = F.col("gd") >= lo
@@ -206,9 +204,8 @@ def explorer_view(raw: DataFrame, material: str | None = None, model: str | None
     search columns. Sorting uses the typed column, missing last both ways, ties by ord.
     Returns ``pos`` 1..n with all fields as text, missing values as empty strings.
     """
-    typed = typed_records(raw)
-    df = raw.join(typed.select("ord", *[F.col(c).alias(f"_t_{c}") for c in S.RECORD_FIELDS]),
-                  "ord")
+    typed = typed_records(raw, written=F.struct(*S.RECORD_FIELDS))
+    df = typed.select("ord", "written.*", *[F.col(c).alias(f"_t_{c}") for c in S.RECORD_FIELDS])
     for col, value in (("core_material", material), ("model_type", model),
                        ("species", species), ("source", source), ("confidence", confidence)):
         if value is not None:

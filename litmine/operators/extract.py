@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from litmine.functions import packs as P
 from litmine.functions import rules as R
-from litmine.schema import NOT_MENTIONED, RECORD_FIELDS
+from litmine.schema import MISSING_MARKERS, NOT_MENTIONED, RECORD_FIELDS
 
 
 def with_paper_text(papers: DataFrame, title: str = "title", abstract: str = "abstract",
@@ -45,7 +45,7 @@ def refine_material(text: Column, material: Column, material_class: Column,
                     rules=P.REFINED_MATERIAL_RULES) -> Column:
     """Re-classify unspecified or missing materials; keep the old value on no match."""
     found = _struct_first(text, rules, ("core_material", "material_class"))
-    refinable = material.isNull() | material.isin(*P.REFINABLE_MATERIALS)
+    refinable = material.isNull() | utrim(material).isin(*P.REFINABLE_MATERIALS, *MISSING_MARKERS)
     return F.when(refinable & found["core_material"].isNotNull(), found).otherwise(
         F.struct(material.alias("core_material"), material_class.alias("material_class")))
 

@@ -68,7 +68,7 @@ class Preset:
     tree_shrinkage: float = 1000.0
     neighbours: int = 7
     logistic_iter: int = 1000
-    logistic_reg: float = 0.01
+    logistic_reg: float = 0.05
     svm_features: int = 200
     svm_gamma: float = 0.01
     svm_reg: float = 0.1

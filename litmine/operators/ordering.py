@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from litmine.session import materialize
 
@@ -69,6 +70,20 @@ def sequence_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return res.withColumn(out, F.col(out).cast("long"))
 
 
+def sort_rows(df: DataFrame, column: str, tie: str, ascending: bool = True, out: str = "position") -> DataFrame:
+    """Number the rows from 1 in the order of ``column`` as a reader expects it.
+
+    Numbers sort by value and false before true. Text sorts by letters first, then accents, then
+    case (the root order of the Unicode Collation Algorithm). Missing values and empty text come
+    last in both directions. Equal ones follow ``tie``, ascending.
+    """
+    key = F.col(column)
+    if isinstance(df.schema[column].dataType, StringType):
+        key = F.collate(F.when(key != "", key), "UNICODE")
+    order = key.asc_nulls_last() if ascending else key.desc_nulls_last()
+    return sequence_within(df, [], [order, F.col(tie).asc()], out)
+
+
 def best_per_group(df: DataFrame, keys: Sequence[str], rank_by: Sequence[Column],
                    payload: Sequence[str]) -> DataFrame:
     """The row with the greatest ``rank_by`` tuple in each group, by partial aggregation.

@@ -26,8 +26,10 @@ def strict_boolean(c: Column) -> Column:
             .when(c.isin(*S.FALSE_SPELLINGS), F.lit(False)))
 
 
-def typed_records(raw: DataFrame, markers=S.MISSING_MARKERS) -> DataFrame:
-    """One typed row per raw record, keyed by ``ord``, with all 41 fields."""
+def typed_records(raw: DataFrame, markers=S.MISSING_MARKERS, **further: Column) -> DataFrame:
+    """One typed row per raw record, keyed by ``ord``, with all 41 fields.
+
+    ``further`` columns, given as name=expression, are taken from the raw record."""
     cols = []
     for name in S.RECORD_FIELDS:
         v = missing_to_null(F.col(name), markers)
@@ -39,7 +41,7 @@ def typed_records(raw: DataFrame, markers=S.MISSING_MARKERS) -> DataFrame:
             t = utrim(v)
             v = F.when(t.rlike(r"^\d{4}$"), t.cast("int"))
         cols.append(v.alias(name))
-    return raw.select(F.col("ord"), *cols)
+    return raw.select(F.col("ord"), *cols, *[value.alias(name) for name, value in further.items()])
 
 
 def gestational_day(stage: Column, markers=S.MISSING_MARKERS) -> Column:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from litmine.operators import curate as C
 from litmine.operators import evidence as EV
+from litmine.operators.ordering import sort_rows
 from litmine.operators.works import link_works
 from litmine.session import materialize, scratch_path
 from litmine.sources import tables
 from litmine.sources.harvest_files import land_harvest_files
+from litmine.sources.versions import add_version, read_version
 
 
 def loaded_papers(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -82,8 +84,25 @@ def allocated_study_ids(spark, folder):
     return C.allocated_study_ids(tables.papers(spark, folder), tables.study_records(spark, folder))
 
 
-def merged_records(spark, folder):
-    return C.clean_merge_records(tables.papers(spark, folder), tables.study_records(spark, folder))
+def merged_records(spark, folder, table_path: str | None = None) -> DataFrame:
+    """Add the records of new papers to the evidence table at ``table_path`` and return it.
+
+    The table starts as a copy of the landed one. Each run adds a version with the records of
+    papers that the table lacks; a second run over the same papers finds none and adds nothing."""
+    path = table_path or scratch_path(spark, "evidence")
+    table = read_version(spark, path)
+    if table is None:
+        add_version(C.as_raw_records(tables.study_records(spark, folder)), path)
+        table = read_version(spark, path)
+    new = materialize(C.numbered_records(table, C.clean_new_records(tables.papers(spark, folder), table)))
+    if not new.isEmpty():
+        add_version(new, path)
+    return read_version(spark, path)
+
+
+def sorted_citations(spark, folder) -> DataFrame:
+    """Harvested papers in the alphabetical order of their study ids."""
+    return sort_rows(C.citations(tables.papers(spark, folder)), "study_id", "pos").select("position", "pos", "study_id")
 
 
 def new_harvest_records(spark, folder):
@@ -101,6 +120,6 @@ def refined_materials(spark, folder):
     one = C.dedupe_papers(papers).unionByName(
         C.dedupe_added_batch(papers)).groupBy("pmid").agg(F.max("pos").alias("pos"))
     recs = tables.study_records(spark, folder).withColumn("_pmid", C.trimmed_pmid(F.col("pmid")))
-    rows = recs.join(one.withColumnRenamed("pmid", "_pmid"), "_pmid", "left")
+    rows = C.left_join_known(recs, one.withColumnRenamed("pmid", "_pmid"), "_pmid")
     refined = C.refine_materials(rows, papers)
     return refined.select("ord", "core_material", "material_class")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from litmine.operators import explore as E
 from litmine.operators import search as SE
 from litmine.operators.typed import normalize_stage, typed_records
-from litmine.session import scratch_path
+from litmine.session import materialize, scratch_path
 from litmine.sources import records as csvio
 from litmine.sources import tables
 
@@ -77,7 +77,7 @@ def exported_view(spark, folder, out_path: str | None = None, **filters) -> Data
     """The explorer view (filters, search, sort); also written as a headed CSV of the 41
     fields in table order to ``out_path`` (a fresh folder under the checkpoint folder by
     default)."""
-    view = E.explorer_view(tables.study_records(spark, folder), **filters)
+    view = materialize(E.explorer_view(tables.study_records(spark, folder), **filters))
     from litmine.schema import RECORD_FIELDS
     csvio.write_csv(view.orderBy("pos"), out_path or scratch_path(spark, "explorer-export"),
                     RECORD_FIELDS)
