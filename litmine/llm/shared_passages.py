@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from litmine.llm.words import Texts, Words, running_hashes, text_chunks, words_of
 
 WINDOW = 13
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 6 << 20
 REFERENCE_BYTES = 8 << 20
 NO_KEY = np.iinfo(np.int64).max
 
