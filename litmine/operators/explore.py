@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from litmine import schema as S
 from litmine.operators.extract import utrim
+from litmine.operators.medians import exact_medians
 from litmine.operators.ordering import sequence_within
 from litmine.operators.typed import gestational_day, missing_to_null, typed_records
 
@@ -48,8 +49,9 @@ def numeric_profile(typed: DataFrame, column: str = "size_nm", smallest: int = 1
     vals = typed.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
     low = (vals.distinct().orderBy("v").limit(smallest)
            .agg(F.sort_array(F.collect_list("v")).alias("s")))
+    middle = exact_medians(vals, ["v"]).select("median")
     stats = vals.agg(F.count("*").alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
-                     F.median("v").alias("median"))
+                     F.first(middle.scalar()).alias("median"))
     return stats.select(
         "n", "min", "max", "median",
         F.when(F.col("n") > 0, low.scalar()).alias("smallest"))

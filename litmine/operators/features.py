@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from litmine import schema as S
 from litmine.operators.extract import utrim
+from litmine.operators.medians import exact_medians
 from litmine.operators.ordering import running_totals, sequence_within
 from litmine.operators.typed import typed_records
 from litmine.session import materialize
@@ -66,10 +67,7 @@ def labelled_long(typed: DataFrame, targets=S.TARGETS) -> DataFrame:
 def impute_medians(long: DataFrame, features=S.NUMERIC_FEATURES,
                    by=("target",)) -> DataFrame:
     """(by..., feature, n, median): exact medians of non-NULL values per group."""
-    items = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
-                                         F.col(f).cast("double").alias("v")) for f in features]))
-    df = long.select(*by, items.alias("x")).select(*by, "x.feature", "x.v")
-    return df.groupBy(*by, "feature").agg(F.count("v").alias("n"), F.median("v").alias("median"))
+    return exact_medians(long, features, by)
 
 
 def class_balance(typed: DataFrame, targets=S.TARGETS, min_rows: int = 30) -> DataFrame:

@@ -2,16 +2,15 @@
 
 Every point x in d dimensions is projected to p(x) = sum(x) / sqrt(d). By Cauchy–Schwarz
 |p(q) - p(t)| <= ||q - t||, so a training row whose projection lies farther than r from
-the query's cannot be within distance r. The search runs in two passes:
+the query's cannot be within distance r.
 
-1. **Bound.** Projections are cut into buckets of a data-derived width. Each query is
-   compared with the training rows of its own and the two adjacent buckets; the k-th
-   smallest distance found is an upper bound r on its true k-th neighbour distance.
-   Queries with fewer than k candidates retry with buckets 16 times wider, and the few
-   still short take the whole training side of their target as candidates.
-2. **Exact.** Each query is joined with the training rows of every bucket that meets
-   [p - r, p + r]. Rows outside the band are dropped, and the k nearest are kept by
-   (distance, ord).
+The training rows of a target are lined up by projection and cut into buckets of equally many
+rows, so neither outliers nor dense places make a bucket large. The search has two passes:
+
+1. **Bound.** Each query is compared with the bucket where it would stand and the two beside
+   it. The k-th smallest distance found is an upper bound r on its true k-th neighbour distance.
+2. **Exact.** Each query is joined with the buckets that meet [p - r, p + r]. Rows outside the
+   band are dropped, and the k nearest are kept by (distance, ord).
 
 Training rows with equal feature vectors are cut to their k smallest ``ord`` first (with a
 ranking that splits a hot vector over many tasks), since no query can use more of them.
@@ -24,7 +23,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litmine.operators.ordering import sequence_within
+from litmine.operators.ordering import running_totals, sequence_within
 from litmine.session import materialize
 
 _EPS = 1e-9
@@ -39,11 +38,22 @@ def _sq_distance(features: list[str]) -> Column:
                F.lit(0.0))
 
 
-def _kth_distance(cands: DataFrame, k: int) -> DataFrame:
-    """(target, q_ord, r2): the k-th smallest squared distance per query, if it has k."""
-    w = Window.partitionBy("target", "q_ord").orderBy("d2", "ord")
-    ranked = cands.withColumn("_n", F.row_number().over(w))
-    return ranked.filter(F.col("_n") == k).select("target", "q_ord", F.col("d2").alias("r2"))
+def _nearest(candidates: DataFrame, k: int) -> DataFrame:
+    """The k nearest candidates of each query, ties to the smaller ``ord``."""
+    order = Window.partitionBy("target", "q_ord").orderBy("d2", "ord")
+    return candidates.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= k)
+
+
+def _rows_before(train: DataFrame, edges: DataFrame) -> DataFrame:
+    """(target, q_ord, before): for each edge (target, q_ord, at, after), how many training rows
+    of the target have a projection below ``at``, or also at it where ``after`` is true."""
+    rows = train.select("target", F.lit(None).cast("long").alias("q_ord"), F.col("_p").alias("at"),
+                        F.lit(1).alias("side"), "ord")
+    marks = edges.select("target", "q_ord", "at", F.when(F.col("after"), 2).otherwise(0).alias("side"),
+                         F.col("q_ord").alias("ord"))
+    lined = running_totals(rows.unionByName(marks), ["target"], ["at", "side", "ord"],
+                           {"before": (F.col("side") == 1).cast("long")})
+    return lined.filter(F.col("side") != 1).select("target", "q_ord", "before")
 
 
 def knn_votes(train: DataFrame, queries: DataFrame, features: list[str], k: int = 7,
@@ -56,58 +66,43 @@ def knn_votes(train: DataFrame, queries: DataFrame, features: list[str], k: int
     among the k nearest (fewer when a target has fewer training rows); NULL when a target
     has no training rows.
     """
+    rows = max(bucket_rows, k)  # so that the buckets around a query always hold k rows, or all
     train = train.select("target", "ord", F.col("label").cast("int").alias("label"),
                          *[F.col(f).cast("double").alias(f) for f in features])
     # No query can use more than k copies of one feature vector.
     train = sequence_within(train, ["target", *features], [F.col("ord")], out="_dup")
     train = train.filter(F.col("_dup") <= k).drop("_dup").withColumn("_p", _projection(features))
-    # Both sides are read by every pass below; continue from written copies.
-    train = materialize(train)
-
-    stats = train.agg(F.min("_p").alias("lo"), F.max("_p").alias("hi"),
-                      F.count("*").alias("n")).first()
-    if stats is None or not stats["n"]:
-        return queries.select("target", "ord", F.lit(None).cast("double").alias("p_yes"),
-                              F.lit(None).cast("boolean").alias("predicted"))
-    span = max((stats["hi"] - stats["lo"]), 1.0)
-    width = span / max(1.0, stats["n"] / bucket_rows)
-
-    q = queries.select("target", F.col("ord").alias("q_ord"),
+    train = sequence_within(train, ["target"], ["_p", "ord"], out="_at")
+    train = materialize(train.withColumn("_bk", F.floor((F.col("_at") - 1) / rows)).drop("_at"))
+
+    q = queries.select("target", F.col("ord").cast("long").alias("q_ord"),
                        *[F.col(f).cast("double").alias(f"q_{f}") for f in features])
     q = materialize(q.withColumn("q_p", _projection([f"q_{f}" for f in features])))
 
-    def candidates(qs: DataFrame, w: float) -> DataFrame:
-        qb = qs.withColumn("_bk", F.explode(F.sequence(
-            F.floor(F.col("q_p") / w) - 1, F.floor(F.col("q_p") / w) + 1)))
-        tb = train.withColumn("_bk", F.floor(F.col("_p") / w))
-        return qb.join(tb, ["target", "_bk"]).withColumn("d2", _sq_distance(features))
-
     # Pass 1: an upper bound on each query's k-th neighbour distance.
-    bounds = _kth_distance(candidates(q, width), k)
-    short = q.join(bounds, ["target", "q_ord"], "left_anti")
-    wide = width * 16.0
-    bounds_wide = _kth_distance(candidates(short, wide), k)
-    bounds = materialize(bounds.unionByName(bounds_wide))
-    rest = short.join(bounds_wide, ["target", "q_ord"], "left_anti")
-    # The rest have fewer than k rows within 16 buckets: every row of the target is a
-    # candidate, and the bound is left open.
-    open_rows = rest.join(train, "target").withColumn("d2", _sq_distance(features))
+    own = F.floor(F.col("before") / rows)
+    stand = _rows_before(train, q.select("target", "q_ord", F.col("q_p").alias("at"), F.lit(False).alias("after")))
+    around = stand.select("target", "q_ord", F.explode(F.sequence(own - 1, own + 1)).alias("_bk"))
+    near = (q.join(around, ["target", "q_ord"]).join(train, ["target", "_bk"])
+            .select("target", "q_ord", "q_p", "ord", _sq_distance(features).alias("d2")))
+    bounds = _nearest(near, k).groupBy("target", "q_ord", "q_p").agg(F.max("d2").alias("r2"))
+    reach = F.sqrt("r2") + F.lit(_EPS) * (1.0 + F.sqrt("r2") + F.abs("q_p"))  # more than rounding adds
+    bounds = materialize(bounds.withColumn("_r", reach).drop("q_p"))
 
     # Pass 2: every training row within the bound.
-    qr = q.join(bounds, ["target", "q_ord"]).withColumn("_r", F.sqrt("r2") + F.lit(_EPS))
-    qr = qr.withColumn("_bk", F.explode(F.sequence(
-        F.floor((F.col("q_p") - F.col("_r")) / width),
-        F.floor((F.col("q_p") + F.col("_r")) / width))))
-    tb = train.withColumn("_bk", F.floor(F.col("_p") / width))
-    band = (qr.join(tb, ["target", "_bk"])
+    q_bound = q.join(bounds, ["target", "q_ord"])
+    ends = q_bound.select("target", "q_ord", F.explode(F.array(
+        F.struct((F.col("q_p") - F.col("_r")).alias("at"), F.lit(False).alias("after")),
+        F.struct((F.col("q_p") + F.col("_r")).alias("at"), F.lit(True).alias("after")))).alias("e")
+    ).select("target", "q_ord", "e.*")
+    span = _rows_before(train, ends).groupBy("target", "q_ord").agg(
+        F.floor(F.min("before") / rows).alias("low"), F.floor((F.max("before") - 1) / rows).alias("high"))
+    met = span.select("target", "q_ord", F.explode(F.sequence("low", "high")).alias("_bk"))
+    band = (q_bound.join(met, ["target", "q_ord"]).join(train, ["target", "_bk"])
             .filter(F.abs(F.col("_p") - F.col("q_p")) <= F.col("_r"))
-            .withColumn("d2", _sq_distance(features))
+            .select("target", "q_ord", "ord", "label", "r2", _sq_distance(features).alias("d2"))
             .filter(F.col("d2") <= F.col("r2") + F.lit(_EPS) * (1.0 + F.col("r2"))))
-    cols = ["target", "q_ord", "ord", "label", "d2"]
-    cands = band.select(*cols).unionByName(open_rows.select(*cols))
-    w = Window.partitionBy("target", "q_ord").orderBy("d2", "ord")
-    nearest = cands.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= k)
-    votes = nearest.groupBy("target", "q_ord").agg(F.avg("label").alias("p_yes"))
+    votes = _nearest(band, k).groupBy("target", "q_ord").agg(F.avg("label").alias("p_yes"))
     out = q.select("target", "q_ord").join(votes, ["target", "q_ord"], "left")
     return out.select("target", F.col("q_ord").alias("ord"), "p_yes",
                       (F.col("p_yes") > 0.5).alias("predicted"))

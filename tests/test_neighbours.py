@@ -73,3 +73,13 @@ def test_random_with_many_ties(spark, seed):
         assert set(result) == set(expected)
         for key, p in expected.items():
             assert result[key] == pytest.approx(p)
+
+
+def test_an_outlier_stretches_a_feature(spark):
+    rnd = random.Random(5)
+    train_rows = [("t", i, rnd.randint(0, 1), rnd.random(), rnd.random(), rnd.random()) for i in range(600)]
+    train_rows.append(("t", 600, 1, 1e12, 0.0, 0.0))
+    query_rows = [("t", i, rnd.random(), rnd.random(), rnd.random()) for i in range(50)]
+    query_rows.append(("t", 50, 1e11, 0.0, 0.0))
+    train, queries = frames(spark, train_rows, query_rows)
+    assert got(spark, train, queries, 7, bucket_rows=16) == pytest.approx(brute(train, queries, 7))
