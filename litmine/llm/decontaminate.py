@@ -1,10 +1,15 @@
 """Finds passages of test items in training documents, also edited or paraphrased ones.
 
-Items are cut into segments of up to 64 words. Every three-word run of a segment is a *seed*, so
-one run that edits have left intact is enough. Where a document has a seed, the words around it
-are aligned with the segment (Smith-Waterman: local alignment with mismatches and gaps), and the
-alignment's score tells how much of the segment is there. Passages with too few of the segment's
-words to reach the score are not aligned.
+Items are cut into segments of up to 64 words. The rare three-word runs of a segment are its
+*seeds*. Where a document has a seed, the words around it are aligned with the segment
+(Smith-Waterman: local alignment with mismatches and gaps), and the alignment's score tells how
+much of the segment is there. Passages with too few of the segment's words to reach the score are
+not aligned.
+
+A copy with enough of the segment's words still has a certain number of its runs, whichever words
+were replaced or left out. One run fewer than that can therefore be spared: each segment does
+without the runs that are most frequent in the documents, such as "one of the". Short segments
+need all their runs.
 
 Documents are filtered by a table of fixed size before anything is joined, so only passages
 around possible seeds are shuffled, whatever the number of items.
@@ -16,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litmine.llm.slot_filter import may_contain, slot_filter
@@ -54,7 +59,7 @@ def item_segments(items: DataFrame, key: str = "item_id", text: str = "text") ->
                 found = []
                 for i in range(len(texts)):
                     own = words.hashes[words.first[i]:words.first[i + 1]]
-                    parts = max(1, round(len(own) / SEGMENT_WORDS)) if len(own) >= SEED_WORDS else 0
+                    parts = -(-len(own) // SEGMENT_WORDS) if len(own) >= SEED_WORDS else 0
                     found += [(texts.first + i, k, part.view(np.int64), _seeds(part))
                               for k, part in enumerate(np.array_split(own, parts) if parts else [])]
                 yield pa.RecordBatch.from_arrays(
@@ -79,6 +84,37 @@ def _hits(words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[place], place
 
 
+def _needed(words: Column, least: float) -> Column:
+    """The alignment score that a segment of so many words must reach."""
+    return F.greatest(least * words, F.least(words, F.lit(8)))
+
+
+def rare_seeds(docs: DataFrame, segments: DataFrame, least: float, text: str = "text") -> DataFrame:
+    """(gram, item, segment): the runs by which copies of the segments are found in ``docs``.
+
+    Runs that no document has are left out, and of the others the most frequent ones, as many as
+    every copy with a score of ``least`` can spare. A score of s from n words, with words replaced
+    or left out, leaves at least 2s - n - 2 runs intact.
+    """
+    grams = segments.select("item", "segment", F.size("words").alias("size"), F.explode("grams").alias("gram"))
+    wanted = slot_filter(grams.select("gram"), FILTER_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_chunks(batch.column("text")):
+                found, times = np.unique(_hits(_plain_words(texts), wanted)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["gram", "times"])
+
+    counts = (docs.select(F.col(text).alias("text")).mapInArrow(count, "gram long, times long")
+              .groupBy("gram").agg(F.sum("times").alias("times")))
+    own = grams.groupBy("item", "segment", "size", "gram").agg(F.count("*").alias("places")).join(counts, "gram")
+    frequent_first = Window.partitionBy("item", "segment", "size").orderBy(F.desc("times"), "gram")
+    spared = F.sum("places").over(frequent_first)
+    return (own.select("gram", "item", "segment", "size", spared.alias("spared"))
+            .where(F.col("spared") >= F.ceil(2 * _needed(F.col("size"), least) - F.col("size") - 2))
+            .select("gram", "item", "segment").distinct())
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                item_key: str = "item_id", item_text: str = "text", least: float = 0.6) -> DataFrame:
     """Pairs (key, item_key, score) of documents and the test items that they contain.
@@ -90,7 +126,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     document. Null and empty texts, and items under three words, match nothing.
     """
     segments = materialize(item_segments(items, item_key, item_text))
-    seeds = segments.select(F.explode("grams").alias("gram"), "item", "segment").distinct()
+    seeds = materialize(rare_seeds(docs, segments, least, text))
     wanted = slot_filter(seeds.select("gram"), FILTER_BITS)
     kind, item_kind = dict(docs.dtypes)[key], dict(items.dtypes)[item_key]
 

@@ -4,7 +4,8 @@ The probability of a token after its predecessor is a mixture of the bigram's re
 frequency and a smoothed word frequency. The weight of the bigram depends on how often the
 predecessor was seen: contexts fall into buckets by powers of two, and each bucket's weight is
 learned by expectation-maximisation. Its held-out counts come from deletion: every training
-token is predicted from the counts of all others.
+token is predicted from the counts of all others. Only this learning rounds what a bigram says
+about a token, so that all held-out counts fit a small table; scores use the exact counts.
 
 Counts cover all training texts and are exact. They are joined to the documents chunk by chunk
 (:mod:`litmine.llm.corpus_grams`), so no table of n-grams has to fit in one place.
@@ -91,7 +92,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         before = np.empty_like(word)
         before[1:] = word[:-1]
         before[first[:-1]] = word[first[1] - 1]  # the end token stands before every first word
-        codes = _codes(pair, before, word)
+        ratio = np.divide(pair, before * (word + ADDED), out=np.zeros(len(word)), where=before > 0)
         learned = np.repeat(np.array(row["learn"]), np.diff(first))
         deleted, times = np.unique(_codes(pair[learned] - 1, before[learned] - 1, word[learned] - 1),
                                    return_counts=True)
@@ -99,13 +100,15 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             pa.array(row["keys"], schema.field("key").type), pa.array(row["learn"]),
             pa.array(np.diff(first)), pa.array(np.add.reduceat((word > 0).astype(np.int64), first[:-1])),
             pa.array(np.add.reduceat(np.log10(word + ADDED), first[:-1])),
-            pa.array([c.tobytes() for c in np.split(codes, first[1:-1])], pa.binary()),
+            *(pa.array([c.tobytes() for c in np.split(column, first[1:-1])], pa.binary())
+              for column in (_context(before), ratio.astype("<f4"))),
             pa.nulls(len(row["keys"]), pa.int64()), pa.nulls(len(row["keys"]), pa.int64())], schema=schema)
         return pa.concat_tables([documents, _statistics(schema, deleted.astype(np.int64), times)])
 
     from pyspark.sql.pandas.types import to_arrow_schema
     spark_schema = (rows.select("key", "learn").schema.add("n_tokens", "long").add("n_known", "long")
-                    .add("log_counts", "double").add("codes", "binary").add("code", "long").add("times", "long"))
+                    .add("log_counts", "double").add("contexts", "binary").add("ratios", "binary")
+                    .add("code", "long").add("times", "long"))
     schema = pa.schema([f.with_nullable(True) for f in to_arrow_schema(spark_schema)])
     for field in spark_schema.fields:
         field.nullable = True
@@ -120,18 +123,19 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     held_out[statistics["code"].to_numpy(np.int64)] = statistics["times"].to_numpy(float)
     train_tokens = int(held_out.sum())
     mass = train_tokens + ADDED * (vocabulary + 1)
-    gains = np.log10(_mixture(held_out.reshape(_CONTEXTS, _LEVELS), mass)).ravel()
+    weights = _weights(held_out.reshape(_CONTEXTS, _LEVELS), mass)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             base = batch.column("log_counts").to_numpy() - batch.column("n_tokens").to_numpy() * np.log10(mass)
-            gained = [gains[np.frombuffer(c.as_buffer(), np.uint16)].sum() for c in batch.column("codes")]
+            gained = [_gain(weights[np.frombuffer(c.as_buffer(), np.uint8)], np.frombuffer(r.as_buffer(), "<f4") * mass)
+                      for c, r in zip(batch.column("contexts"), batch.column("ratios"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("n_tokens"), batch.column("n_known"),
                  pa.array(np.full(len(batch), train_tokens)), pa.array(base), pa.array(base + gained)],
                 names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    result = described.where("code is null").select("key", "n_tokens", "n_known", "log_counts", "codes")
+    result = described.where("code is null").select("key", "n_tokens", "n_known", "log_counts", "contexts", "ratios")
     return result.mapInArrow(finish, f"`{key}` {key_type}, n_tokens long, n_known long, train_tokens long, "
                                      "base_score double, score double")
 
@@ -141,29 +145,35 @@ def _statistics(schema: pa.Schema, codes: np.ndarray, times: np.ndarray) -> pa.T
     return pa.table([*empty[:-2], pa.array(codes), pa.array(times)], schema=schema)
 
 
+def _gain(weight: np.ndarray, ratio: np.ndarray) -> float:
+    """How much more probable (log10) the mixture makes tokens than their frequencies alone."""
+    return float(np.log10(1 - weight + weight * ratio).sum())
+
+
+def _context(before: np.ndarray) -> np.ndarray:
+    """The bucket of a context that was seen ``before`` times; 0 if never."""
+    return np.minimum(np.log2(np.maximum(before, 0.5)).astype(np.int64) + 1, _CONTEXTS - 1).astype(np.uint8)
+
+
 def _codes(pair: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The context's bucket and, in sixteenths of a power of two, how much likelier the bigram
     makes the token than the word's count alone; level 0 where the bigram was never seen."""
-    context = np.zeros(len(before), np.int64)
-    seen = before > 0
-    context[seen] = np.minimum(np.log2(before[seen]).astype(np.int64) + 1, _CONTEXTS - 1)
     level = np.zeros(len(before), np.int64)
-    both = seen & (pair > 0)
+    both = (before > 0) & (pair > 0)
     ratio = np.log2(pair[both] / (before[both] * (word[both] + ADDED)))
     level[both] = np.clip(np.round((ratio - _LOWEST) * _FINENESS), 1, _LEVELS - 1)
-    return (context * _LEVELS + level).astype(np.uint16)
+    return (_context(before).astype(np.int64) * _LEVELS + level).astype(np.uint16)
 
 
-def _mixture(held_out: np.ndarray, mass: float, rounds: int = 100) -> np.ndarray:
-    """For each context bucket and level, the mixture's probability relative to the word's."""
+def _weights(held_out: np.ndarray, mass: float, rounds: int = 100) -> np.ndarray:
+    """The weight of the bigram for each context bucket, from held-out counts by bucket and level."""
     ratio = 2.0 ** (np.arange(_LEVELS) / _FINENESS + _LOWEST) * mass
     ratio[0] = 0.0
     weight = np.full((_CONTEXTS, 1), 0.5)
     weight[0] = 0.0  # contexts that were never seen
-    total = np.maximum(held_out.sum(axis=1, keepdims=True), 1.0)
-    empty = held_out.sum(axis=1, keepdims=True) == 0
+    total = held_out.sum(axis=1, keepdims=True)
+    weight[total == 0] = 0.0
     for _ in range(rounds):
         owed = weight * ratio / (1 - weight + weight * ratio)
-        weight = np.where(empty, weight, np.clip((held_out * owed).sum(axis=1, keepdims=True) / total, 0, 0.999))
-    weight[empty] = 0.0
-    return 1 - weight + weight * ratio
+        weight = np.clip((held_out * owed).sum(axis=1, keepdims=True) / np.maximum(total, 1.0), 0, 0.999)
+    return weight.ravel()

@@ -199,3 +199,19 @@ def test_quality_cutoffs_spare_good_documents(spark, docs):
 @pytest.mark.parametrize("k,n,p,expected", [(0, 100, 0.01, 0.99 ** 100), (1, 50, 0.1, 0.9 ** 50 + 5 * 0.9 ** 49), (5, 10, 0.1, 1.0)])
 def test_binomial_tail(k, n, p, expected):
     assert quality_rules.binomial_at_most(k, n, p) == pytest.approx(expected)
+
+
+def test_frequent_runs_are_no_seeds(spark):
+    # Made-up texts: "one of the" is in all of them, an edited copy of the item in one.
+    item = _text(79, 30) + " one of the " + _text(80, 27)
+    edited = [w if k % 5 else f"edit{k}" for k, w in enumerate(item.split())]
+    rows = [(i, f"{_text(100 + i, 30)} one of the {_text(200 + i, 30)}") for i in range(50)]
+    frame = spark.createDataFrame([*rows, (50, " ".join(edited))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, "one of the"), (9, None)], "item_id int, text string")
+    segments = decontaminate.item_segments(items)
+    common = int(segments.where("item = 8").first().grams[0])
+    seeds = decontaminate.rare_seeds(frame, segments, 0.6).collect()
+    assert {s.item for s in seeds if s.gram == common} == {8}  # an item without any other run
+    found = decontaminate.find_leaks(frame, items).collect()
+    assert {r.doc_id for r in found if r.item_id == 7} == {50}
+    assert {r.doc_id for r in found if r.item_id == 8} >= set(range(50))

@@ -1,4 +1,4 @@
-"""Ranked search, hash trees and shared passages against brute force. All texts are made up."""
+"""Ranked search, hash trees, shared passages and language-model scores against brute force. All texts are made up."""
 
 import hashlib
 import math
@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from litmine.llm import hash_tree, ranked_search, shared_passages
+from litmine.llm import hash_tree, interpolated_lm, ranked_search, shared_passages
 
 ODD = [None, "", " \t\n", "one", "Ärger ärger A-b c_d", "tab\tand  two\n\nbreaks ", "long " * 40_000, "x" * 300_000]
 # Further columns have the names that the operators use for their own.
@@ -150,3 +151,24 @@ def test_rows_without_key_come_after_all_others(spark):
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (None, text)], "doc_id int, text string")
     found = shared_passages.find_passages(docs).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 20), (0, 20), (3, 0), (3, 0)]
+
+
+def test_language_model_scores_equal_the_formula(spark, monkeypatch):
+    weight = 0.3
+    monkeypatch.setattr(interpolated_lm, "_weights", lambda held_out, mass: np.where(np.arange(32) > 0, weight, 0.0))
+    rnd = random.Random(8)
+    texts = {i: " ".join(rnd.choices("abcdefghij", weights=range(1, 11), k=rnd.randrange(40))) for i in range(60)}
+    texts |= {61: "a b new a", 62: "", 63: "j " * 5000}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    learned = [[None, *t.split(), None] for i, t in texts.items() if i % 5]
+    words = Counter(w for t in learned for w in t[1:])
+    pairs = Counter(p for t in learned for p in zip(t, t[1:]))
+    mass = sum(words.values()) + 0.1 * (len(words) + 1)
+    for row in interpolated_lm.score_texts(frame, F.col("doc_id") % 5 != 0).collect():
+        tokens = [None, *texts[row.doc_id].split(), None]
+        expected = base = 0.0
+        for before, word in zip(tokens, tokens[1:]):
+            plain, seen = (words[word] + 0.1) / mass, words[before]
+            base += math.log10(plain)
+            expected += math.log10((1 - weight) * plain + weight * pairs[before, word] / seen if seen else plain)
+        assert row.base_score == pytest.approx(base) and row.score == pytest.approx(expected, rel=1e-6)
