@@ -100,14 +100,13 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             pa.array(row["keys"], schema.field("key").type), pa.array(row["learn"]),
             pa.array(np.diff(first)), pa.array(np.add.reduceat((word > 0).astype(np.int64), first[:-1])),
             pa.array(np.add.reduceat(np.log10(word + ADDED), first[:-1])),
-            *(pa.array([c.tobytes() for c in np.split(column, first[1:-1])], pa.binary())
-              for column in (_context(before), ratio.astype("<f4"))),
+            pa.array([c.tobytes() for c in np.split(_with_context(ratio, before), first[1:-1])], pa.binary()),
             pa.nulls(len(row["keys"]), pa.int64()), pa.nulls(len(row["keys"]), pa.int64())], schema=schema)
         return pa.concat_tables([documents, _statistics(schema, deleted.astype(np.int64), times)])
 
     from pyspark.sql.pandas.types import to_arrow_schema
     spark_schema = (rows.select("key", "learn").schema.add("n_tokens", "long").add("n_known", "long")
-                    .add("log_counts", "double").add("contexts", "binary").add("ratios", "binary")
+                    .add("log_counts", "double").add("ratios", "binary")
                     .add("code", "long").add("times", "long"))
     schema = pa.schema([f.with_nullable(True) for f in to_arrow_schema(spark_schema)])
     for field in spark_schema.fields:
@@ -128,14 +127,13 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             base = batch.column("log_counts").to_numpy() - batch.column("n_tokens").to_numpy() * np.log10(mass)
-            gained = [_gain(weights[np.frombuffer(c.as_buffer(), np.uint8)], np.frombuffer(r.as_buffer(), "<f4") * mass)
-                      for c, r in zip(batch.column("contexts"), batch.column("ratios"))]
+            gained = [_gain(np.frombuffer(r.as_buffer(), "<u4"), weights, mass) for r in batch.column("ratios")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("n_tokens"), batch.column("n_known"),
                  pa.array(np.full(len(batch), train_tokens)), pa.array(base), pa.array(base + gained)],
                 names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    result = described.where("code is null").select("key", "n_tokens", "n_known", "log_counts", "contexts", "ratios")
+    result = described.where("code is null").select("key", "n_tokens", "n_known", "log_counts", "ratios")
     return result.mapInArrow(finish, f"`{key}` {key_type}, n_tokens long, n_known long, train_tokens long, "
                                      "base_score double, score double")
 
@@ -145,8 +143,19 @@ def _statistics(schema: pa.Schema, codes: np.ndarray, times: np.ndarray) -> pa.T
     return pa.table([*empty[:-2], pa.array(codes), pa.array(times)], schema=schema)
 
 
-def _gain(weight: np.ndarray, ratio: np.ndarray) -> float:
+def _with_context(ratio: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Ratios as 32-bit floats whose last five bits hold the context's bucket instead.
+
+    A ratio keeps 18 binary digits, so a token's log10 probability is off by 0.000002 at most.
+    """
+    bits = ratio.astype("<f4").view("<u4")
+    return bits & ~np.uint32(_CONTEXTS - 1) | _context(before)
+
+
+def _gain(ratios: np.ndarray, weights: np.ndarray, mass: float) -> float:
     """How much more probable (log10) the mixture makes tokens than their frequencies alone."""
+    weight = weights[ratios & np.uint32(_CONTEXTS - 1)]
+    ratio = (ratios & ~np.uint32(_CONTEXTS - 1)).view("<f4") * mass
     return float(np.log10(1 - weight + weight * ratio).sum())
 
 

@@ -171,4 +171,4 @@ def test_language_model_scores_equal_the_formula(spark, monkeypatch):
             plain, seen = (words[word] + 0.1) / mass, words[before]
             base += math.log10(plain)
             expected += math.log10((1 - weight) * plain + weight * pairs[before, word] / seen if seen else plain)
-        assert row.base_score == pytest.approx(base) and row.score == pytest.approx(expected, rel=1e-6)
+        assert row.base_score == pytest.approx(base) and row.score == pytest.approx(expected, abs=2e-6 * len(tokens))
