@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from litmine.operators import curate as C
 from litmine.operators import evidence as EV
+from litmine.operators.findings import changed_findings
 from litmine.operators.ordering import sort_rows
 from litmine.operators.works import link_works
 from litmine.session import materialize, scratch_path
@@ -123,3 +124,8 @@ def refined_materials(spark, folder):
     rows = C.left_join_known(recs, one.withColumnRenamed("pmid", "_pmid"), "_pmid")
     refined = C.refine_materials(rows, papers)
     return refined.select("ord", "core_material", "material_class")
+
+
+def findings_that_changed(spark: SparkSession, folder: str) -> DataFrame:
+    """Papers that state something else than at an earlier harvest, with their records to review."""
+    return changed_findings(tables.papers(spark, folder), tables.study_records(spark, folder))

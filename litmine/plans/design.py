@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litmine.operators import design as D
+from litmine.operators.findings import nearest_records
+from litmine.operators.frontier import unbeaten_designs
 from litmine.operators.typed import typed_records
 from litmine.sources import tables
 
@@ -108,3 +110,14 @@ def answered_requests(spark, folder):
     lookup = D.prediction_lookup(D.scored_grid(raw, gf, "analysis"))
     return D.request_answers(tables.design_requests(spark, folder), lookup,
                              D.level_modifiers(raw), D.size_labels(gf))
+
+
+def unbeaten_gold_designs(spark, folder):
+    """Gold designs that no other design beats, however the three outcomes are weighed."""
+    return unbeaten_designs(_scored(spark, folder, "gold")).select("design_id", "accum", "trans", "tox", "score")
+
+
+def evidence_for_requests(spark, folder):
+    """The gold records closest to each requested design, to judge its prediction by."""
+    requests = tables.design_requests(spark, folder).dropDuplicates(["request_id"])
+    return nearest_records(requests, typed_records(tables.study_records(spark, folder)))
