@@ -13,6 +13,7 @@ from litmine.session import materialize
 
 # Probabilities are whole multiples of 1 / STEPS.
 STEPS = 10_000
+FEW_POINTS = 1_000_000
 OUTCOMES = ["accum", "trans", "tox"]
 
 
@@ -38,7 +39,7 @@ def unbeaten_designs(scored: DataFrame) -> DataFrame:
     Each task first reduces its own designs. What remains is compared in one task: designs that
     are unbeaten among many, at most one for each pair of translocation and toxicity per task.
     """
-    steps = [F.round(F.col(c) * STEPS).cast("int").alias(c) for c in OUTCOMES]
+    steps = [F.floor(F.col(c) * STEPS + 0.5).cast("int").alias(c) for c in OUTCOMES]
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         left = pd.DataFrame(columns=OUTCOMES, dtype="int32")
@@ -47,7 +48,10 @@ def unbeaten_designs(scored: DataFrame) -> DataFrame:
         yield left
 
     kind = "accum int, trans int, tox int"
-    points = scored.select(*steps).dropna()
+    points = scored.select(*steps).dropna().distinct()
     best = materialize(points.mapInPandas(reduce, kind).repartition(1).mapInPandas(reduce, kind))
+    best = best.withColumnsRenamed({c: f"_{c}" for c in OUTCOMES})
+    if best.count() <= FEW_POINTS:
+        best = F.broadcast(best)
     same = [steps_of == F.col(f"_{c}") for c, steps_of in zip(OUTCOMES, steps)]
-    return scored.join(best.select(*(F.col(c).alias(f"_{c}") for c in OUTCOMES)), same, "left_semi")
+    return scored.join(best, same, "left_semi")
