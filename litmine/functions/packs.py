@@ -12,13 +12,18 @@ from __future__ import annotations
 
 import re
 
+from litmine.functions.rules import Cue
 
-def named(*terms: str) -> str:
+
+def named(*terms: str) -> Cue:
     """A pattern that matches any of the terms in lower-cased text."""
     def one(term: str) -> str:
         words = r"[\s-]?".join(map(re.escape, term.removesuffix("*").split(" ")))
         return words + ("" if term.endswith("*") else r"(?![\p{L}\p{N}])")
-    return r"(?<![\p{L}\p{N}])(?:" + "|".join(map(one, terms)) + ")"
+    # The first letters are looked at first, since looking back at each place is slow.
+    first = "".join(sorted({term[0] for term in terms}))
+    return Cue(rf"(?=[{first}])(?<![\p{{L}}\p{{N}}])(?:" + "|".join(map(one, terms)) + ")",
+               *(max(term.removesuffix("*").split(" "), key=len) for term in terms))
 
 
 def only(rules: list[tuple], *labels: str) -> list[tuple]:
@@ -97,9 +102,9 @@ _NUM = r"(?<![\d.,])(\d+(?:\.\d+)?)"
 _ERR = r"(?:\s*(?:±|\+/-)\s*\d+(?:\.\d+)?)?"
 _NANOMETRES = _NUM + _ERR + r"[\s-]*nm(?![\p{L}\p{N}])"
 SIZE_PATTERNS = [
-    named("size*", "diameter*", "hydrodynamic*", "z average") + r"[^.;\d]{0,40}" + _NANOMETRES,
-    _NANOMETRES + r"(?=[^.;,\d]{0,25}(?:particle|sphere|rod|vesicle|liposome|size|diameter))",
-    _NANOMETRES,
+    Cue(named("size*", "diameter*", "hydrodynamic*", "z average") + r"[^.;\d]{0,40}" + _NANOMETRES, "nm"),
+    Cue(_NANOMETRES + r"(?=[^.;,\d]{0,25}(?:particle|sphere|rod|vesicle|liposome|size|diameter))", "nm"),
+    Cue(_NANOMETRES, "nm"),
 ]
 SIZE_RANGE = (0.5, 10000.0)
 
@@ -182,14 +187,14 @@ NO_PAYLOAD = "none"
 # --- Surface charge ---------------------------------------------------------------
 # Zeta value: "zeta", a gap of up to 40 characters, a separator, a signed number with an
 # optional "± error", then mV. Signs may be + - or the minus sign U+2212.
-ZETA_PATTERN = (
-    r"zeta.{0,40}?(?:of|=|:|\s)\s*([+\-−]?\d+(?:\.\d+)?)(?:\s*±\s*\d+(?:\.\d+)?)?\s*mv"
+ZETA_PATTERN = Cue(
+    r"zeta.{0,40}?(?:of|=|:|\s)\s*([+\-−]?\d+(?:\.\d+)?)(?:\s*±\s*\d+(?:\.\d+)?)?\s*mv", "zeta"
 )
 CHARGE_THRESHOLD_MV = 10.0
 CHARGE_WORDING_RULES = [
-    ("positive", r"positive.{0,10}?charge|cation|positively charged"),
-    ("negative", r"negative.{0,10}?charge|anion|negatively charged"),
-    ("neutral", r"neutral.{0,10}?charge|uncharged|zwitterion"),
+    ("positive", Cue(r"positive.{0,10}?charge|cation|positively charged", "positive", "cation")),
+    ("negative", Cue(r"negative.{0,10}?charge|anion|negatively charged", "negative", "anion")),
+    ("neutral", Cue(r"neutral.{0,10}?charge|uncharged|zwitterion", "neutral", "uncharged", "zwitterion")),
 ]
 
 # --- Study model, cell lines, species ---------------------------------------------
@@ -229,14 +234,14 @@ STAGE_DAY_PATTERN = (
     r"(?<![\p{L}\p{N}])(?:gd|gestational day|embryonic day|ed|e)\s*(\d+(?:\.\d+)?)"
 )
 STAGE_RULES = [
-    ("first_trimester", r"first trimester|1st trimester"),
-    ("second_trimester", r"second trimester|2nd trimester"),
-    ("third_trimester", r"third trimester|3rd trimester"),
-    ("term", r"\bterm\b.{0,10}placent|term pregnan|at term|full-term|full term"),
-    ("preterm", r"preterm|pre-term"),
-    ("early_pregnancy", r"early pregnan"),
-    ("late_pregnancy", r"late pregnan|late gestation"),
-    ("mid_pregnancy", r"mid.pregnan|mid.gestation"),
+    ("first_trimester", Cue(r"first trimester|1st trimester", "trimester")),
+    ("second_trimester", Cue(r"second trimester|2nd trimester", "trimester")),
+    ("third_trimester", Cue(r"third trimester|3rd trimester", "trimester")),
+    ("term", Cue(r"\bterm\b.{0,10}placent|term pregnan|at term|full-term|full term", "term")),
+    ("preterm", Cue(r"preterm|pre-term", "term")),
+    ("early_pregnancy", Cue(r"early pregnan", "early pregnan")),
+    ("late_pregnancy", Cue(r"late pregnan|late gestation", "late pregnan", "late gestation")),
+    ("mid_pregnancy", Cue(r"mid.pregnan|mid.gestation", "mid")),
 ]
 
 ROUTE_RULES = [
@@ -259,13 +264,13 @@ def _amount(mass: str, per: str = "") -> str:
 
 _MICROGRAM = "(?:[uµμ]g|mcg)"
 DOSE_RULES = [
-    ("mg_kg", _amount("mg", "kg"), False),
-    ("ug_mL", _amount(_MICROGRAM, "ml"), False),
-    ("mg_mL", _amount("mg", "ml"), False),
-    ("ug_kg", _amount(_MICROGRAM, "kg"), False),
+    ("mg_kg", Cue(_amount("mg", "kg"), "kg"), False),
+    ("ug_mL", Cue(_amount(_MICROGRAM, "ml"), "ml"), False),
+    ("mg_mL", Cue(_amount("mg", "ml"), "ml"), False),
+    ("ug_kg", Cue(_amount(_MICROGRAM, "kg"), "kg"), False),
     # nanomolar is told from nanometres by case, so it runs on the original text
-    ("nM", _amount(r"(?:nM|nmol)\b"), True),
-    ("ppm", _amount(r"ppm\b"), False),
+    ("nM", Cue(_amount(r"(?:nM|nmol)\b"), "nM", "nmol"), True),
+    ("ppm", Cue(_amount(r"ppm\b"), "ppm"), False),
 ]
 
 # --- Exposure duration ----------------------------------------------------------------
@@ -274,26 +279,26 @@ DURATION_DAYS = r"(\d+)\s*(?:d|day)s?\s+(?:exposure|treatment|incubat)"
 DURATION_MINUTES = r"(\d+)\s*(?:min|minute)s?\s+(?:exposure|treatment|incubat)"
 
 # --- Outcomes -------------------------------------------------------------------------
-TRANSLOCATION_CUE = (
+TRANSLOCATION_CUE = Cue(
     r"translocat|cross.{0,10}?placent|fetal.{0,10}?transfer|placental.{0,10}?transfer|"
-    r"penetrat.{0,10}?placent"
+    r"penetrat.{0,10}?placent", "translocat", "cross", "transfer", "penetrat"
 )
 TRANSLOCATION_NEGATION = (
     r"no translocat|did not cross|unable to cross|no.{0,10}?transfer|prevent.{0,10}?transfer|"
     r"block.{0,10}?transfer|not detect|no evidence|negligible"
 )
 # "12.5% transfer" / "transfer of 12.5%": lazy gaps keep the whole number.
-PERCENT_BEFORE = r"(\d+(?:\.\d+)?)\s*%\s*(?:translocat|transfer|cross|transport)"
-PERCENT_AFTER = r"(?:translocat|transfer).{0,30}?(\d+(?:\.\d+)?)\s*%"
+PERCENT_BEFORE = Cue(r"(\d+(?:\.\d+)?)\s*%\s*(?:translocat|transfer|cross|transport)", "%")
+PERCENT_AFTER = Cue(r"(?:translocat|transfer).{0,30}?(\d+(?:\.\d+)?)\s*%", "%")
 
-ACCUMULATION_NEGATION = (
+ACCUMULATION_NEGATION = Cue(
     r"no.{0,10}?accumul.{0,10}?placent|no.{0,10}?placental.{0,10}?uptake|"
-    r"not.{0,10}?retain.{0,10}?placent"
+    r"not.{0,10}?retain.{0,10}?placent", "accumul", "uptake", "retain"
 )
-ACCUMULATION_CUE = (
+ACCUMULATION_CUE = Cue(
     r"placental.{0,15}?accumul|accumulat.{0,15}?placent|placental.{0,10}?uptake|"
     r"retain.{0,15}?placent|placental.{0,10}?deposition|deposit.{0,15}?placent|"
-    r"tropism.{0,10}?placent|placental.{0,10}?retention"
+    r"tropism.{0,10}?placent|placental.{0,10}?retention", "placent"
 )
 
 TOXICITY_CUE = named("cytotoxic*", "toxic*", "embryotoxic*", "cell death", "viability", "apopto*", "necro*", "ldh", "mtt")
@@ -360,7 +365,7 @@ BRIEF_MATERIAL_RULES = only(MATERIAL_RULES, "Au", "Ag", "liposome", "LNP", "PLGA
                             "NP_unspecified")
 BRIEF_MODEL_RULES = only(MODEL_RULES, "in_vivo", "in_vitro", "ex_vivo")
 BRIEF_SPECIES_RULES = only(SPECIES_RULES, "mouse", "rat", "human")
-BRIEF_SIZE_PATTERN = _NANOMETRES
+BRIEF_SIZE_PATTERN = SIZE_PATTERNS[-1]
 BRIEF_ROUTE_RULES = only(ROUTE_RULES, "IV", "oral")
 BRIEF_TRANSLOCATION_CUE = TRANSLOCATION_CUE
 BRIEF_TRANSLOCATION_NEGATION = TRANSLOCATION_NEGATION

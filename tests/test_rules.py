@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from litmine.functions import packs as P
+from litmine.functions import rules as R
 from litmine.operators import extract as X
 from litmine.operators.typed import gestational_day, strict_double
 
@@ -119,3 +121,25 @@ def test_strict_numbers_and_stage_days(spark):
                                 ("E 15.5",), ("first_trimester",), ("NM",)], "s string")
     assert [r[0] for r in st.select(gestational_day(F.col("s"))).collect()] == \
         [19.0, 17.0, 14.5, 14.0, None, None, None, None]
+
+
+def test_plain_parts_never_hide_a_match(spark, sf01):
+    """Each rule finds the same papers as its pattern alone."""
+    papers = X.with_paper_text(spark.read.parquet(f"{sf01}/papers.parquet")).select("text", "text_cased").persist()
+    cues, left = [], [value for name, value in vars(P).items() if name.isupper()]
+    while left:
+        item = left.pop()
+        if isinstance(item, (list, tuple)):
+            left += item
+        elif isinstance(item, R.Cue):
+            cues.append(item)
+    assert len(set(cues)) > 150
+    both = F.concat_ws(" ", "text", "text_cased")
+    hidden = papers.select(both.alias("t")).select(F.array_compact(F.array(*(
+        F.when(F.col("t").rlike(R.rx(cue)) & ~R.has_part(F.col("t"), cue), F.lit(str(cue))) for cue in sorted(set(cues))))).alias("h"))
+    assert hidden.where(F.size("h") > 0).head(3) == []
+    papers.unpersist()
+
+
+def test_a_number_is_searched_once(spark):
+    assert str(X.measure_size(F.col("text"))).count("regexp_extract") == len(P.SIZE_PATTERNS)
