@@ -143,3 +143,4 @@ def test_plain_parts_never_hide_a_match(spark, sf01):
 
 def test_a_number_is_searched_once(spark):
     assert str(X.measure_size(F.col("text"))).count("regexp_extract") == len(P.SIZE_PATTERNS)
+    assert str(X.measure_dose(F.col("text"), F.col("cased"))).count("regexp_extract") == len(P.DOSE_RULES)
