@@ -53,6 +53,19 @@ def test_similar_classes_equal_all_pairs(docs, empty):
     assert ngram_join.similar_classes(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_rows", [256, 5])
+def test_similar_documents_count_every_link(spark, monkeypatch, block_rows):
+    """Near copies of one made-up text, and copies of some: each counts all that it resembles."""
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", block_rows)
+    texts = [" ".join(_text(7, 60).split()[:60 - k % 12]) + f" end{k}" for k in range(24)]
+    texts += [texts[0], texts[5], _text(8, 60), _text(8, 60), _text(9, 60), ""]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    expected = {a: sum(a != b and bool(x) and 100 * len(x & y) >= 80 * len(x | y) for b, y in enumerate(sets))
+                for a, x in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").checkpoint()
+    assert {r.doc_id: r.n_links for r in ngram_join.similar_classes(docs).collect()} == expected
+
+
 def test_byte_bpe_equals_the_library_and_round_trips(docs, empty):
     tiktoken = pytest.importorskip("tiktoken")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
