@@ -158,3 +158,14 @@ def test_probabilities_mean_what_they_say(spark, data_root):
         part = np.array([(r.p_yes, r.actual) for r in rows if r.target == target])
         assert abs(part[:, 0].mean() - part[:, 1].mean()) < 0.03
         assert np.mean([abs(g[:, 0].mean() - g[:, 1].mean()) for g in np.array_split(part, 10)]) < 0.05
+
+
+def test_finished_trees_are_kept_as_arrays():
+    random = np.random.default_rng(1)
+    bins = random.integers(0, 20, (300, 2)).astype(np.uint8)
+    rows = Rows(bins, (bins[:, 1] > 9).astype(float), np.ones(300), np.arange(300))
+    fit = ensembles.Fit("boosting", "crossed", -1, (1.0, 1.0), np.array([-1, -1]), Boosting(np.array([True, False]), trees=3))
+    fit.run(rows)
+    assert len(fit.learner.grown) == 3
+    assert all(isinstance(part, np.ndarray) for tree in fit.learner.grown for part in vars(tree).values())
+    assert ((fit.learner.predict(bins) > 0.5) == (rows.label == 1)).all()
