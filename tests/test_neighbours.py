@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from litmine.operators.neighbours import knn_votes
+from litmine.operators.neighbours import Cells, cells_within_reach, knn_votes
 
 FEATS = ["a", "b", "c"]
 
@@ -83,3 +85,16 @@ def test_an_outlier_stretches_a_feature(spark):
     query_rows.append(("t", 50, 1e11, 0.0, 0.0))
     train, queries = frames(spark, train_rows, query_rows)
     assert got(spark, train, queries, 7, bucket_rows=16) == pytest.approx(brute(train, queries, 7))
+
+
+def test_a_query_meets_few_cells_when_all_rows_have_the_same_sum(spark):
+    """Rows with one and the same sum of features can still be told apart."""
+    rnd = np.random.default_rng(3)
+    a, b = rnd.random((2, 4000)) * 100
+    points = pd.DataFrame({"target": "t", "ord": range(4000), "label": 1, "a": a, "b": b, "c": -a - b})
+    cells = Cells.cut(points[FEATS].to_numpy(), 40)
+    places = cells.find(points[FEATS].to_numpy())
+    boxes = {"t": (np.unique(places), *(points.groupby(places)[FEATS].agg(end).to_numpy() for end in ("min", "max")))}
+    queries = spark.createDataFrame(points.head(200).assign(cell=0, r2=4.0))
+    assert len(boxes["t"][0]) >= 100
+    assert 200 <= cells_within_reach(queries, boxes, FEATS).count() < 200 * 5
