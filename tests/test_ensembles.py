@@ -3,6 +3,7 @@
 import dataclasses
 import itertools
 import math
+import pickle
 import random
 
 import numpy as np
@@ -169,3 +170,16 @@ def test_finished_trees_are_kept_as_arrays():
     assert len(fit.learner.grown) == 3
     assert all(isinstance(part, np.ndarray) for tree in fit.learner.grown for part in vars(tree).values())
     assert ((fit.learner.predict(bins) > 0.5) == (rows.label == 1)).all()
+
+
+def test_a_pass_carries_growing_trees_and_small_pieces(table, monkeypatch):
+    rows, binning, medians, blocks = table
+    forest = {"forest": (lambda: RandomForest(NOMINAL, np.array([5, 62, 62]), trees=12, depth=5, together=2), True)}
+    whole, cut = (ensembles.plan_fits(rows, medians, binning, [0], forest) for _ in range(2))
+    ensembles.fit_all(blocks, whole, small_rows=0)
+    monkeypatch.setattr(ensembles, "PIECE", 100)  # a node has 2 * 64 * 3 sums
+    ensembles.fit_all(blocks, cut, small_rows=0)
+    assert [t.feature for t in cut[0].learner.grown] == [t.feature for t in whole[0].learner.grown]
+    learner = cut[0].learner
+    learner.open = [(11, 0)]
+    assert len(pickle.dumps(learner.asking())) < len(pickle.dumps(learner)) / 2
