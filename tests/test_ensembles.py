@@ -183,3 +183,12 @@ def test_a_pass_carries_growing_trees_and_small_pieces(table, monkeypatch):
     learner = cut[0].learner
     learner.open = [(11, 0)]
     assert len(pickle.dumps(learner.asking())) < len(pickle.dumps(learner)) / 2
+
+
+def test_svm_features_stand_for_the_distance_between_rows():
+    lift = models._fourier_features([4, 3], 1, 40_000, 0.3, seed=1)
+    # The last row has codes that were unknown at training, which are alike.
+    rows = lift([np.array([0, 0, 3, 9]), np.array([2, 2, 2, 7]), np.array([0.5, 1.0, 0.5, 0.5])])
+    apart = np.array([[0, 0.25, 2, 4], [0.25, 0, 2.25, 4.25], [2, 2.25, 0, 4], [4, 4.25, 4, 0]])
+    assert rows @ rows.T == pytest.approx(np.exp(-0.3 * apart), abs=0.03)
+    assert lift([np.array([8]), np.array([3]), np.array([0.5])])[0] == pytest.approx(rows[3])
