@@ -192,3 +192,13 @@ def test_svm_features_stand_for_the_distance_between_rows():
     apart = np.array([[0, 0.25, 2, 4], [0.25, 0, 2.25, 4.25], [2, 2.25, 0, 4], [4, 4.25, 4, 0]])
     assert rows @ rows.T == pytest.approx(np.exp(-0.3 * apart), abs=0.03)
     assert lift([np.array([8]), np.array([3]), np.array([0.5])])[0] == pytest.approx(rows[3])
+
+
+def test_a_task_predicts_with_one_family(table):
+    rows, binning, medians, blocks = table
+    learners = {name: LEARNERS[name] for name in ("boosting", "adaboost")}
+    fits = ensembles.fit_all(blocks, ensembles.plan_fits(rows, medians, binning, [0, 2], learners))
+    found = ensembles.predict_held_out(blocks, fits)
+    assert found.rdd.getNumPartitions() == 2 * blocks.rdd.getNumPartitions()
+    assert {r["model"]: r["count"] for r in found.groupBy("model").count().collect()} == {"boosting": 400, "adaboost": 400}
+    assert ensembles.predict_held_out(blocks, []).count() == 0
