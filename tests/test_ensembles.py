@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from litmine.operators import ensembles, features, models
-from litmine.operators.binned_trees import AdaBoost, Binning, Boosting, ExtraTrees, RandomForest, Rows
+from litmine.operators.binned_trees import AdaBoost, Binning, Boosting, ExtraTrees, RandomForest, Rows, Tree
 from litmine.plans import modelling
 from litmine.session import materialize
 
@@ -202,3 +202,40 @@ def test_a_task_predicts_with_one_family(table):
     assert found.rdd.getNumPartitions() == 2 * blocks.rdd.getNumPartitions()
     assert {r["model"]: r["count"] for r in found.groupBy("model").count().collect()} == {"boosting": 400, "adaboost": 400}
     assert ensembles.predict_held_out(blocks, []).count() == 0
+
+
+def test_passes_read_few_large_blocks(table):
+    rows, binning, medians, _ = table
+    blocks = ensembles.large_blocks(ensembles.bin_rows(rows.repartition(40), binning))
+    found = [np.frombuffer(r.ords, np.int64) for r in blocks.collect()]
+    assert len(found) <= rows.sparkSession.sparkContext.defaultParallelism
+    assert sorted(np.concatenate(found)) == list(range(600))
+
+
+def test_tasks_judge_the_splits_of_a_forest(table):
+    rows, binning, medians, blocks = table
+    forest = {"forest": (lambda: RandomForest(NOMINAL, np.array([5, 62, 62]), trees=2, depth=3), True)}
+    fit = ensembles.plan_fits(rows, medians, binning, [0], forest)[0]
+    judged = ensembles._sums(blocks, {0: fit}, many=False)[0]
+    assert len(judged) == 2 and judged.nbytes < 200  # the counts behind it take a hundred times as much
+    ensembles.fit_all(blocks, [fit], small_rows=0)
+    ensembles.predict_held_out(blocks, [fit])
+    assert all(isinstance(part, np.ndarray) for tree in fit.learner.grown for part in vars(tree).values())
+
+
+def test_rows_go_down_a_tree_from_where_they_were():
+    random = np.random.default_rng(5)
+    bins, tree = random.integers(0, 64, (40_000, 3)).astype(np.uint8), Tree()
+    nodes = [0]
+    for _ in range(20):
+        child = tree.split(nodes.pop(random.integers(len(nodes))), int(random.integers(3)), int(random.integers(2**63)), 0.0, 0.0)
+        nodes += [child, child + 1]
+        if len(nodes) == 8:
+            start = tree.leaves(bins)
+    leaves = tree.leaves(bins)
+    assert (tree.leaves(bins, start) == leaves).all()
+    for row in range(0, 40_000, 997):
+        node = 0
+        while tree.feature[node] >= 0:
+            node = tree.child[node] + 1 - (tree.mask[node] >> int(bins[row, tree.feature[node]]) & 1)
+        assert leaves[row] == node
